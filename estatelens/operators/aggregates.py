@@ -15,9 +15,13 @@ from estatelens.operators.derive import price_per_m2
 
 
 def mean(c: str | Column) -> Column:
-    """Exact mean of the non-null values as a double; null when none."""
+    """Mean of the non-null values as a double; null when none.
+
+    The sum is exact for decimals and integers (Spark's ``avg`` of a decimal
+    would round the mean to the input scale plus four digits); only the
+    final division is done in double precision."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.avg(col).cast("double")
+    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
 
 
 def lower_median(c: str) -> Column:
