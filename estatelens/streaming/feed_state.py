@@ -79,6 +79,12 @@ def _already_merged(spark: SparkSession, root: str, name: str, batch_id: int) ->
     return any(v.rstrip("/").rsplit("/", 1)[-1].startswith(prefix) for v in published_versions(spark, root, name))
 
 
+def _drain(batch: DataFrame) -> None:
+    """Run a replayed batch without output: its streaming state (the seen
+    change ids) must still be committed for the batch."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def _previous(spark: SparkSession, root: str, name: str, table: str | None = None) -> DataFrame | None:
     if not published_versions(spark, root, name):
         return None
@@ -148,8 +154,10 @@ def run_advert_state(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if _already_merged(spark, state_root, ADVERT_STATE, batch_id):
+            _drain(batch)
             return
-        merged = merge_advert_state(_previous(spark, state_root, ADVERT_STATE), advert_partials(batch))
+        previous = _previous(spark, state_root, ADVERT_STATE, table="state")
+        merged = merge_advert_state(previous, advert_partials(batch))
         publish_tables({"state": merged}, state_root, ADVERT_STATE, version=_batch_version(batch_id))
 
     _run(spark, feed_path, f"{out_root.rstrip('/')}/checkpoint", merge, max_files_per_trigger)
@@ -224,16 +232,20 @@ def run_removal_counts(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if _already_merged(spark, state_root, REMOVAL_STATE, batch_id):
+            _drain(batch)
             return
+        # Both sub-tables derive from the batch; persisting its per-advert
+        # removals runs the stateful dedupe once per batch.
         batch_removals = (
             batch.where(F.col("kind") == REMOVED).groupBy("advert_id").agg(F.min("changed_at").alias("removed_at"))
-        )
+        ).persist()
         has_state = bool(published_versions(spark, state_root, REMOVAL_STATE))
         prev_adverts = _previous(spark, state_root, REMOVAL_STATE, table="adverts") if has_state else None
         prev_months = _previous(spark, state_root, REMOVAL_STATE, table="months") if has_state else None
         adverts, deltas = merge_removals(prev_adverts, batch_removals)
         months = apply_month_deltas(prev_months, deltas)
         publish_tables({"adverts": adverts, "months": months}, state_root, REMOVAL_STATE, version=_batch_version(batch_id))
+        batch_removals.unpersist()
 
     _run(spark, feed_path, f"{out_root.rstrip('/')}/checkpoint", merge, max_files_per_trigger)
     return current_removal_counts(spark, out_root)
