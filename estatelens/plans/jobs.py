@@ -13,6 +13,8 @@ the flats' unique key, so the listing rows are the same either way.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,16 +40,36 @@ def _listings(
     data_dir: str,
     flat_columns: tuple[str, ...] = (),
     advert_columns: tuple[str, ...] = (),
+    published: tuple[dt.date | None, dt.date | None] | None = None,
 ) -> DataFrame:
     raw = _raw(spark, data_dir)
     return clean_listings(
         raw.adverts, raw.flats, raw.places, raw.place_kinds,
-        flat_columns=flat_columns, advert_columns=advert_columns,
+        flat_columns=flat_columns, advert_columns=advert_columns, published=published,
     )
 
 
-def _dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listing_dates(_raw(spark, data_dir).adverts)
+def _dates(
+    spark: SparkSession, data_dir: str, published: tuple[dt.date | None, dt.date | None] | None = None
+) -> DataFrame:
+    return listing_dates(_raw(spark, data_dir).adverts, published=published)
+
+
+def _published_in(years: tuple[int, int]) -> tuple[dt.date, dt.date]:
+    """Publication dates of a year window."""
+    return dt.date(years[0], 1, 1), dt.date(years[1], 12, 31)
+
+
+def _events_up_to(*windows: tuple[int, int]) -> tuple[None, dt.date]:
+    """Publication dates that can give an event inside the year windows: a
+    removal never precedes its publication, so only the latest window end
+    bounds them; removals may come from listings published long before."""
+    return None, dt.date(max(w[1] for w in windows), 12, 31)
+
+
+PUBLICATIONS = _published_in(derive.PUBLISHED_YEARS)
+EVENTS = _events_up_to(derive.PUBLISHED_YEARS, derive.REMOVED_YEARS)
+REMOVALS = _events_up_to(derive.REMOVED_YEARS)
 
 
 def _shortlist(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -100,7 +122,7 @@ def time_on_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.seasonality_report(_listings(spark, data_dir))
+    return reports.seasonality_report(_listings(spark, data_dir, published=EVENTS))
 
 
 def settlement_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,27 +218,27 @@ def room_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_publications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.monthly_publications(_dates(spark, data_dir))
+    return seasonality.monthly_publications(_dates(spark, data_dir, PUBLICATIONS))
 
 
 def monthly_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.monthly_removals(_dates(spark, data_dir))
+    return seasonality.monthly_removals(_dates(spark, data_dir, REMOVALS))
 
 
 def monthly_yearly_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.monthly_yearly_average(_listings(spark, data_dir))
+    return seasonality.monthly_yearly_average(_dates(spark, data_dir, EVENTS))
 
 
 def monthly_price_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.monthly_price_area(_listings(spark, data_dir))
+    return seasonality.monthly_price_area(_listings(spark, data_dir, published=PUBLICATIONS))
 
 
 def season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.season_profile(_listings(spark, data_dir))
+    return seasonality.season_profile(_listings(spark, data_dir, published=EVENTS))
 
 
 def _month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.monthly_counts(_dates(spark, data_dir))
+    return seasonality.monthly_counts(_dates(spark, data_dir, EVENTS))
 
 
 def align_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +255,8 @@ def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.month_extremes(seasonality.monthly_price_area(_listings(spark, data_dir)))
+    monthly = seasonality.monthly_price_area(_listings(spark, data_dir, published=PUBLICATIONS))
+    return seasonality.month_extremes(monthly)
 
 
 def shared_peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +268,8 @@ def exclusive_peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_metric_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.month_metric_spread(seasonality.monthly_price_area(_listings(spark, data_dir)))
+    monthly = seasonality.monthly_price_area(_listings(spark, data_dir, published=PUBLICATIONS))
+    return seasonality.month_metric_spread(monthly)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

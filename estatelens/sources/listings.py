@@ -23,7 +23,9 @@ is far below the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,12 +71,33 @@ def is_accepted(published_at: str = "published_at", exposure_days: str = "exposu
     )
 
 
-def accepted_adverts(adverts: DataFrame, advert_columns: tuple[str, ...] = ()) -> DataFrame:
+def published_between(first: dt.date | None = None, last: dt.date | None = None) -> Column:
+    """Publication dates ``first`` to ``last`` (inclusive, either open) as a
+    range on the raw ``published_at`` moment, which Parquet scans can prune
+    row groups with; a filter on the derived calendar date cannot be pushed."""
+    cond = F.lit(True)
+    if first is not None:
+        cond = cond & (F.col("published_at") >= F.lit(dt.datetime.combine(first, dt.time())))
+    if last is not None:
+        cond = cond & (F.col("published_at") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+    return cond
+
+
+def accepted_adverts(
+    adverts: DataFrame,
+    advert_columns: tuple[str, ...] = (),
+    published: tuple[dt.date | None, dt.date | None] | None = None,
+) -> DataFrame:
     """Distinct, accepted adverts with typed listing columns.
 
     ``advert_columns`` carries further raw advert columns (such as
-    ``agency_id``) for jobs that need them.
+    ``agency_id``) for jobs that need them. ``published`` optionally keeps
+    only listings published in a date range; the range is applied to the raw
+    rows before repeated deliveries collapse (copies share their publication
+    moment), so it reaches the scan.
     """
+    if published is not None:
+        adverts = adverts.where(published_between(*published))
     a = distinct_adverts(adverts).where(is_accepted())
     return a.select(
         F.col("advert_id").alias("listing_id"),
@@ -110,14 +133,17 @@ def clean_listings(
     hub_place_id: int = HUB_PLACE_ID,
     flat_columns: tuple[str, ...] = (),
     advert_columns: tuple[str, ...] = (),
+    published: tuple[dt.date | None, dt.date | None] | None = None,
 ) -> DataFrame:
     """The listings table: one row per distinct accepted advert.
 
     Columns are those of :data:`LISTING_SCHEMA`, followed by any requested
     extra flat or advert columns. Unused columns are pruned by Catalyst, so
-    callers may select a subset without paying for the rest.
+    callers may select a subset without paying for the rest. ``published``
+    restricts to a publication date range at the scan (see
+    :func:`accepted_adverts`).
     """
-    listings = accepted_adverts(adverts, advert_columns)
+    listings = accepted_adverts(adverts, advert_columns, published)
     flat_part = flats.select(
         "flat_id",
         "place_id",
@@ -134,11 +160,15 @@ def clean_listings(
     return joined.select(*LISTING_COLUMNS, *extras)
 
 
-def listing_dates(adverts: DataFrame, advert_columns: tuple[str, ...] = ()) -> DataFrame:
+def listing_dates(
+    adverts: DataFrame,
+    advert_columns: tuple[str, ...] = (),
+    published: tuple[dt.date | None, dt.date | None] | None = None,
+) -> DataFrame:
     """Listing rows without the flats join, for jobs that need only advert
     columns (dates, exposure, price). The flats join is a left join on a
     unique key, so skipping it keeps exactly the same rows."""
-    return accepted_adverts(adverts, advert_columns)
+    return accepted_adverts(adverts, advert_columns, published)
 
 
 def rejected_adverts(adverts: DataFrame) -> DataFrame:
