@@ -624,6 +624,13 @@ SELECT region_group, feature, CAST(count(*) FILTER (WHERE x IS NOT NULL) AS BIGI
             THEN corr(x, y) END AS pearson
 FROM long GROUP BY region_group, feature"""
 
+YEARLY_MARKET_SUMMARY_SQL = _L + """
+SELECT CAST(year(published_date) AS INTEGER) AS year, region_group, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(exposure_days) AS BIGINT) AS removed, CAST(count(exposure_days) AS DOUBLE) / count(*) AS removed_share,
+       avg(ppm) AS avg_price_per_m2, quantile_disc(ppm, 0.5) AS median_price_per_m2,
+       CAST(avg(exposure_days) AS DOUBLE) AS avg_exposure_days
+FROM lx WHERE region_group IS NOT NULL GROUP BY 1, 2"""
+
 FLOOR_POSITION_PROFILE_SQL = _L + """
 SELECT region_group,
        CASE WHEN floor = 1 THEN 'first' WHEN floor = floors_total THEN 'last'
@@ -717,6 +724,7 @@ def reference_sql() -> dict[str, str]:
         "monthly_trend": MONTHLY_TREND_SQL,
         "agency_share": AGENCY_SHARE_SQL,
         "exposure_driver_correlation": EXPOSURE_DRIVER_CORRELATION_SQL,
+        "yearly_market_summary": YEARLY_MARKET_SUMMARY_SQL,
         "floor_position_profile": FLOOR_POSITION_PROFILE_SQL,
         "center_distance_profile": CENTER_DISTANCE_PROFILE_SQL,
         "flat_quality_checks": FLAT_QUALITY_CHECKS_SQL,

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from estatelens.operators import derive, feed, models, profiles, quality, seasonality, segments, settlements, sketches
 from estatelens.plans import reports
-from estatelens.session import run_dir
+from estatelens.session import materialize, run_dir
 from estatelens.sources.listings import (
     LISTING_COLUMNS,
-    clean_listings,
     listing_dates,
+    load_listings,
     rejected_adverts,
 )
 from estatelens.sources.raw import RawTables
@@ -42,10 +42,8 @@ def _listings(
     advert_columns: tuple[str, ...] = (),
     published: tuple[dt.date | None, dt.date | None] | None = None,
 ) -> DataFrame:
-    raw = _raw(spark, data_dir)
-    return clean_listings(
-        raw.adverts, raw.flats, raw.places, raw.place_kinds,
-        flat_columns=flat_columns, advert_columns=advert_columns, published=published,
+    return load_listings(
+        spark, data_dir, flat_columns=flat_columns, advert_columns=advert_columns, published=published
     )
 
 
@@ -130,17 +128,19 @@ def settlement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_entry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.market_entry_summary(_listings(spark, data_dir))
+    """Four aggregates over the same listings: they are built once."""
+    return reports.market_entry_summary(materialize(_listings(spark, data_dir)))
 
 
 def export_dashboard_tables(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Publish the three task tables for a dashboard and report the row
     count read back from each written table."""
     out_root = out_root or run_dir(spark, "dashboard")
+    listings = materialize(_listings(spark, data_dir))
     tables = [
-        ("time_on_market", time_on_market_report(spark, data_dir)),
-        ("seasonality", seasonality_report(spark, data_dir)),
-        ("settlements", settlement_report(spark, data_dir)),
+        ("time_on_market", reports.time_on_market_report(listings)),
+        ("seasonality", reports.seasonality_report(listings)),
+        ("settlements", reports.settlement_report(listings)),
     ]
     written = []
     for name, df in tables:
@@ -324,8 +324,11 @@ def attractive_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shortlisted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings = _listings(spark, data_dir)
-    picked = settlements.shortlisted_listings(listings, _shortlist(spark, data_dir))
+    """The listings are read twice (to rank settlements, then to pick their
+    listings), so they are built once."""
+    listings = materialize(_listings(spark, data_dir))
+    shortlist = settlements.top_settlements(settlements.settlement_measures(listings), keep_measures=True)
+    picked = settlements.shortlisted_listings(listings, shortlist)
     return picked.select(
         "listing_id", "settlement", "published_date", "exposure_days", "price", "area_m2", "rooms", "balconies"
     )
@@ -396,6 +399,10 @@ def relisted_flats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.relisted_flats(_dates(spark, data_dir))
 
 
+def yearly_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.yearly_market_summary(_listings(spark, data_dir))
+
+
 def agency_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.agency_share(_listings(spark, data_dir, advert_columns=("agency_id",)))
 

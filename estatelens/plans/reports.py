@@ -104,10 +104,7 @@ def market_entry_summary(
             )
         ).alias("m"),
     ).select("topic", "choice", "m.metric", "m.value")
-    counts = seasonality.align_months(
-        seasonality.monthly_publications(listings, published),
-        seasonality.monthly_removals(listings, removed or published),
-    )
+    counts = seasonality.monthly_counts(listings, published, removed or published)
     months = seasonality.shared_peak_months(counts, k_months).select(
         F.lit("entry_month").alias("topic"),
         F.col("month").cast("string").alias("choice"),

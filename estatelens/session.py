@@ -31,6 +31,10 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Streaming dedupe state grows with the feed: keep it in RocksDB on
+        # local disk (checkpointed to the shared folder), not on the heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -64,3 +68,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "estatelens", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the session's shared checkpoint folder and return
+    it with its lineage cut, for a job that reads the same intermediate
+    table several times. A lost executor then re-reads the written files
+    instead of recomputing the scans and shuffles behind them."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,6 +160,24 @@ def clean_listings(
     return joined.select(*LISTING_COLUMNS, *extras)
 
 
+def load_listings(
+    spark: SparkSession,
+    data_dir: str,
+    hub_place_id: int = HUB_PLACE_ID,
+    flat_columns: tuple[str, ...] = (),
+    advert_columns: tuple[str, ...] = (),
+    published: tuple[dt.date | None, dt.date | None] | None = None,
+) -> DataFrame:
+    """Read the raw exports under ``data_dir`` and return clean listings."""
+    from estatelens.sources.raw import RawTables
+
+    raw = RawTables.load(spark, data_dir)
+    return clean_listings(
+        raw.adverts, raw.flats, raw.places, raw.place_kinds, hub_place_id,
+        flat_columns=flat_columns, advert_columns=advert_columns, published=published,
+    )
+
+
 def listing_dates(
     adverts: DataFrame,
     advert_columns: tuple[str, ...] = (),

@@ -20,8 +20,6 @@ def spark():
         "local[8]",
         app_name="estatelens-tests",
         shuffle_partitions=8,
-        extra_conf={"spark.sql.streaming.stateStore.providerClass":
-                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():

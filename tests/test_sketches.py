@@ -7,11 +7,11 @@ import math
 import pandas as pd
 
 from estatelens.operators.sketches import approx_distinct_flats, approx_price_per_m2_quantiles
-from estatelens.plans import jobs
+from estatelens.sources.listings import load_listings
 
 
 def test_quantiles_are_observed_values_within_one_percent_rank(spark, sf001):
-    listings = jobs._listings(spark, sf001)
+    listings = load_listings(spark, sf001)
     got = approx_price_per_m2_quantiles(listings).toPandas().set_index("settlement")
     pdf = listings.selectExpr("settlement", "CAST(price AS DOUBLE) / CAST(area_m2 AS DOUBLE) AS v").toPandas()
     pdf = pdf.dropna()
@@ -31,7 +31,7 @@ def test_quantiles_are_observed_values_within_one_percent_rank(spark, sf001):
 
 
 def test_distinct_estimates_within_five_percent_and_exact_when_small(spark, sf001):
-    listings = jobs._listings(spark, sf001, advert_columns=("agency_id",))
+    listings = load_listings(spark, sf001, advert_columns=("agency_id",))
     got = approx_distinct_flats(listings).toPandas()
     exact = (
         listings.where("settlement IS NOT NULL")
