@@ -1,0 +1,2 @@
+"""Reading the raw exports, cleaning them into listings, and publishing
+result tables."""
