@@ -25,12 +25,16 @@ def int_div(num: Column, den: Column) -> Column:
     return F.when(q * den > num, q - 1).when((q + 1) * den <= num, q + 1).otherwise(q)
 
 
-def round_ratio(num: Column | str, den: Column | str) -> Column:
-    """``num / den`` rounded half up to a whole number, for non-negative
-    integers; null when ``den`` is zero or null."""
-    n = _col(num).cast("long")
+def round_ratio(num: Column | str, den: Column | str, scale: int = 0) -> Column:
+    """``num / den`` rounded half up to ``scale`` decimals, for non-negative
+    integers; null when ``den`` is zero or null. A whole number (long) for
+    ``scale = 0``, else a decimal with ``scale`` digits."""
+    n = _col(num).cast("long") * F.lit(10**scale)
     d = _col(den).cast("long")
-    return F.when(d > 0, int_div(F.lit(2) * n + d, F.lit(2) * d))
+    whole = F.when(d > 0, int_div(F.lit(2) * n + d, F.lit(2) * d))
+    if scale == 0:
+        return whole
+    return (whole.cast("decimal(38,0)") / F.lit(10**scale)).cast(f"decimal(38,{scale})")
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -27,6 +27,11 @@ def test_round_ratio_is_half_up(spark, num, den, expected):
     assert _one(spark, round_ratio(F.lit(num), F.lit(den))) == expected
 
 
+@pytest.mark.parametrize("num,den,scale,expected", [(1, 8, 2, "0.13"), (1, 3, 2, "0.33"), (145, 1000, 2, "0.15"), (2, 3, 1, "0.7")])
+def test_round_ratio_with_decimals(spark, num, den, scale, expected):
+    assert str(_one(spark, round_ratio(F.lit(num), F.lit(den), scale))) == expected
+
+
 def test_round_ratio_null_for_zero_divisor(spark):
     assert _one(spark, round_ratio(F.lit(3), F.lit(0))) is None
 
