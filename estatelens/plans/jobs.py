@@ -403,6 +403,10 @@ def yearly_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.yearly_market_summary(_listings(spark, data_dir))
 
 
+def price_band_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.price_band_time_on_market(_listings(spark, data_dir))
+
+
 def agency_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.agency_share(_listings(spark, data_dir, advert_columns=("agency_id",)))
 

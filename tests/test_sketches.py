@@ -62,3 +62,26 @@ def test_hll_many_groups_of_known_size(spark):
     assert all(math.isclose(r["flats"], 10_000, rel_tol=0.05) for r in rows)
     assert all(r["agencies"] == 0 for r in rows)
     assert isinstance(pd.DataFrame([r.asDict() for r in rows]), pd.DataFrame)
+
+
+def test_price_bands_match_brute_force_given_their_edges(spark, sf001):
+    from estatelens.operators.profiles import price_band_time_on_market
+
+    listings = load_listings(spark, sf001)
+    bands = price_band_time_on_market(listings).toPandas()
+    pdf = listings.where("region_group IS NOT NULL").selectExpr(
+        "region_group", "CAST(price AS DOUBLE) / CAST(area_m2 AS DOUBLE) AS v", "exposure_days"
+    ).toPandas().dropna(subset=["v"])
+    for group, rows in pdf.groupby("region_group"):
+        mine = bands[bands["region_group"] == group].sort_values("band")
+        assert list(mine["band"]) == [1, 2, 3, 4]
+        assert mine["n"].sum() == len(rows)
+        for _, band in mine.iterrows():
+            lo, hi = band["band_low"], band["band_high"]
+            inside = rows[(rows["v"] <= hi) & ((rows["v"] > lo) if band["band"] > 1 else (rows["v"] >= lo))]
+            assert band["n"] == len(inside)
+            assert abs(band["n"] - len(rows) / 4) <= 0.01 * len(rows) + 1
+            assert band["removed"] == inside["exposure_days"].notna().sum()
+            days = sorted(inside["exposure_days"].dropna())
+            expected_median = days[math.ceil(len(days) / 2) - 1] if days else None
+            assert band["median_exposure_days"] == expected_median
