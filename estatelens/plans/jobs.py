@@ -374,7 +374,7 @@ def advert_state_upsert(spark: SparkSession, data_dir: str, out_root: str | None
     from estatelens.streaming import feed_state
 
     out_root = out_root or run_dir(spark, "advert_state")
-    return feed_state.run_advert_state(spark, derive_feed_path(data_dir), out_root)
+    return feed_state.run_advert_state(spark, _feed_path(data_dir), out_root)
 
 
 def removal_events_stream(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -383,10 +383,10 @@ def removal_events_stream(spark: SparkSession, data_dir: str, out_root: str | No
     from estatelens.streaming import feed_state
 
     out_root = out_root or run_dir(spark, "removal_counts")
-    return feed_state.run_removal_counts(spark, derive_feed_path(data_dir), out_root)
+    return feed_state.run_removal_counts(spark, _feed_path(data_dir), out_root)
 
 
-def derive_feed_path(data_dir: str) -> str:
+def _feed_path(data_dir: str) -> str:
     from estatelens.sources.raw import table_path
 
     return table_path(data_dir, "advert_changes")
