@@ -1,4 +1,4 @@
-"""Fifteen hand-made listings that sit on both sides of every bucket edge,
+"""Fifteen made-up listings that sit on both sides of every bucket edge,
 with a leap day, zero exposure, zero area, open listings and a listing with
 no settlement. Expected values were worked out by hand."""
 
