@@ -217,15 +217,22 @@ def monthly_trend(listings: DataFrame, median_accuracy: int = 10_000) -> DataFra
     month's publications, per calendar year and month over the whole span."""
     from estatelens.operators.ranking import exact_lower_median
 
-    ev = listing_events(listings).withColumn("year", F.year("event_date"))
+    from estatelens.session import materialize
+
+    # Counts and the median's passes all read one narrow written copy of the
+    # events instead of rebuilding the listings for each pass.
+    ev = materialize(
+        listing_events(listings)
+        .select(F.year("event_date").alias("year"), "month", "event", "price_per_m2")
+    )
     counts = ev.groupBy("year", "month").agg(
         F.count_if(F.col("event") == EVENT_PUBLISHED).alias("published"),
         F.count_if(F.col("event") == EVENT_REMOVED).alias("removed"),
     )
-    pubs = ev.where((F.col("event") == EVENT_PUBLISHED) & F.col("price_per_m2").isNotNull())
-    medians = exact_lower_median(pubs, ["year", "month"], "price_per_m2", median_accuracy).withColumnRenamed(
-        "lower_median", "median_price_per_m2"
-    )
+    pubs = ev.where(F.col("event") == EVENT_PUBLISHED)
+    medians = exact_lower_median(
+        pubs, ["year", "month"], "price_per_m2", median_accuracy, write_input=False
+    ).withColumnRenamed("lower_median", "median_price_per_m2")
     return counts.join(medians, ["year", "month"], "left").select(
         "year", "month", "published", "removed", "median_price_per_m2"
     )
