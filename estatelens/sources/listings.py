@@ -75,11 +75,15 @@ def published_between(first: dt.date | None = None, last: dt.date | None = None)
     """Publication dates ``first`` to ``last`` (inclusive, either open) as a
     range on the raw ``published_at`` moment, which Parquet scans can prune
     row groups with; a filter on the derived calendar date cannot be pushed."""
+    def midnight(day: dt.date) -> Column:
+        # A wall-clock literal: the same instant whatever the session time zone.
+        return F.lit(day.isoformat()).cast("timestamp_ntz")
+
     cond = F.lit(True)
     if first is not None:
-        cond = cond & (F.col("published_at") >= F.lit(dt.datetime.combine(first, dt.time())))
+        cond = cond & (F.col("published_at") >= midnight(first))
     if last is not None:
-        cond = cond & (F.col("published_at") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+        cond = cond & (F.col("published_at") < midnight(last + dt.timedelta(days=1)))
     return cond
 
 
