@@ -171,11 +171,15 @@ def load_listings(
     flat_columns: tuple[str, ...] = (),
     advert_columns: tuple[str, ...] = (),
     published: tuple[dt.date | None, dt.date | None] | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read the raw exports under ``data_dir`` and return clean listings."""
+    """Read the raw exports under ``data_dir`` (``<name>.<fmt>``, read with
+    the declared schemas and any reader ``options``) and return clean
+    listings."""
     from estatelens.sources.raw import RawTables
 
-    raw = RawTables.load(spark, data_dir)
+    raw = RawTables.load(spark, data_dir, fmt, options)
     return clean_listings(
         raw.adverts, raw.flats, raw.places, raw.place_kinds, hub_place_id,
         flat_columns=flat_columns, advert_columns=advert_columns, published=published,

@@ -71,14 +71,20 @@ RAW_SCHEMAS = {
 }
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of one export: ``<base_dir>/<name>.parquet``."""
-    return os.path.join(base_dir, f"{name}.parquet")
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of one export: ``<base_dir>/<name>.<fmt>``."""
+    return os.path.join(base_dir, f"{name}.{fmt}")
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw export with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).format(fmt).load(table_path(base_dir, name))
+def read_raw(
+    spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Read one raw export (``<base_dir>/<name>.<fmt>``) with its declared
+    schema; ``options`` go to the reader (``header`` for CSV, say)."""
+    return (
+        spark.read.schema(RAW_SCHEMAS[name]).format(fmt).options(**(options or {}))
+        .load(table_path(base_dir, name, fmt))
+    )
 
 
 @dataclass(frozen=True)
@@ -93,5 +99,7 @@ class RawTables:
     advert_changes: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, base_dir: str) -> "RawTables":
-        return cls(**{name: read_raw(spark, base_dir, name) for name in RAW_SCHEMAS})
+    def load(
+        cls, spark: SparkSession, base_dir: str, fmt: str = "parquet", options: dict[str, str] | None = None
+    ) -> "RawTables":
+        return cls(**{name: read_raw(spark, base_dir, name, fmt, options) for name in RAW_SCHEMAS})

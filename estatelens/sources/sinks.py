@@ -52,15 +52,27 @@ def published_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     return sorted(versions)
 
 
+# Text formats carry a header so a dashboard tool can read column names.
+FORMAT_OPTIONS = {"csv": {"header": "true"}}
+
+
 def read_published(
-    spark: SparkSession, root: str, name: str, fmt: str = "parquet", table: str | None = None
+    spark: SparkSession,
+    root: str,
+    name: str,
+    fmt: str = "parquet",
+    table: str | None = None,
+    schema=None,
 ) -> DataFrame:
     """The current version of a published table (or of one of its
-    sub-tables)."""
+    sub-tables). Text formats are read with ``schema`` when given."""
     versions = published_versions(spark, root, name)
     if not versions:
         raise FileNotFoundError(f"no published version of {name} under {root}")
-    return spark.read.format(fmt).load(f"{versions[-1]}/{table or SINGLE}")
+    reader = spark.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{versions[-1]}/{table or SINGLE}")
 
 
 def publish_tables(
@@ -82,8 +94,9 @@ def publish_tables(
     counts = {}
     for sub, df in tables.items():
         path = f"{folder}/{sub}"
-        df.write.format(fmt).mode("errorifexists").save(path)
-        counts[sub] = spark.read.format(fmt).load(path).count()
+        options = FORMAT_OPTIONS.get(fmt, {})
+        df.write.format(fmt).options(**options).mode("errorifexists").save(path)
+        counts[sub] = spark.read.format(fmt).options(**options).load(path).count()
         want = (expected_rows or {}).get(sub)
         if want is not None and want != counts[sub]:
             raise RuntimeError(f"{name}/{sub}: expected {want} rows but read back {counts[sub]}")
@@ -103,4 +116,7 @@ def publish_table(
     Returns the written data read back and its row count."""
     expected = None if expected_rows is None else {SINGLE: expected_rows}
     folder, counts = publish_tables({SINGLE: df}, root, name, fmt, expected_rows=expected)
-    return df.sparkSession.read.format(fmt).load(f"{folder}/{SINGLE}"), counts[SINGLE]
+    reader = df.sparkSession.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
+    if fmt != "parquet":
+        reader = reader.schema(df.schema)
+    return reader.load(f"{folder}/{SINGLE}"), counts[SINGLE]

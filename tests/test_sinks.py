@@ -44,3 +44,27 @@ def test_export_dashboard_tables_counts_rows(spark, sf0001, scratch):
     again = {r["table_name"]: r["rows"] for r in jobs.export_dashboard_tables(spark, sf0001, out_root=scratch).collect()}
     assert again == rows
     assert read_published(spark, scratch, "settlements").count() == rows["settlements"]
+
+
+def test_csv_round_trip_keeps_cyrillic_names_and_nulls(spark, sf0001, scratch):
+    from estatelens.plans import jobs
+
+    report = jobs.settlement_report(spark, sf0001)
+    back, rows = publish_table(report, scratch, "settlements", fmt="csv")
+    assert rows == report.count()
+    again = read_published(spark, scratch, "settlements", fmt="csv", schema=report.schema)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, report.collect()))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, report.collect()))
+    assert any(any("Ѐ" <= ch <= "ӿ" for ch in r["settlement"]) for r in again.collect())
+
+
+def test_raw_exports_read_from_csv(spark, odd, scratch):
+    from estatelens.sources.listings import load_listings
+    from estatelens.sources.raw import RAW_SCHEMAS, read_raw
+
+    for name in RAW_SCHEMAS:
+        read_raw(spark, odd, name).write.option("header", "true").csv(os.path.join(scratch, f"{name}.csv"))
+    from_csv = load_listings(spark, scratch, fmt="csv", options={"header": "true"})
+    from_parquet = load_listings(spark, odd)
+    key = lambda r: r["listing_id"]
+    assert sorted(from_csv.collect(), key=key) == sorted(from_parquet.collect(), key=key)
