@@ -1,12 +1,16 @@
 """Structured Streaming jobs over the advert change feed.
 
-Both jobs read the feed folder (or file) as a stream, drop repeated
+Both jobs read the feed folder (or file) as a stream and drop repeated
 deliveries with streaming ``dropDuplicates`` on ``change_id`` (the seen ids
-live in Spark's checkpointed state store), and merge every micro-batch into
-a state table with ``foreachBatch``:
-
-- :func:`run_advert_state` keeps one row per advert: number of distinct
-  price events, latest price, earliest removal and latest change;
+live in Spark's checkpointed state store).
+
+- :func:`run_advert_state` keeps one row per advert (number of distinct
+  price events, latest price, earliest removal, latest change) with a
+  streaming aggregation in update mode: Spark's state store holds each
+  advert's totals, and every micro-batch appends only the adverts it
+  changed, as one changelog version. The current table is each advert's
+  row from its latest version; :func:`compact_advert_state` folds the
+  changelog into a snapshot so reads stay short.
 - :func:`run_removal_counts` keeps each advert's earliest removal and the
   number of adverts removed per calendar month, updated by +1/-1 deltas when
   a late event moves an advert's earliest removal to another month.
@@ -15,21 +19,19 @@ Every merge rule is associative and commutative (sums, min, max, and
 max-by on ``(changed_at, change_id)``), so the final tables depend only on
 the whole feed, not on arrival order, lateness or batch boundaries.
 
-Exactly-once: each batch's merged result is written as a new version folder
-named after the batch id and becomes visible only when its publish marker
-is written (see :mod:`estatelens.sources.sinks`). If the job stops after
-that, the restarted query replays the batch and finds the version already
-published, so nothing is merged twice; if it stops before, the unmarked
-folder is ignored and the batch is merged again from the previous version.
-
-Scale notes: the dedupe state grows with the number of distinct change ids;
-use the RocksDB state store provider (set by
-:func:`estatelens.session.build_session`) so it lives on local disk with
-checkpoints in the shared folder. Each merge rewrites the state table, a
-full outer join of the previous version with the batch's per-advert
-partials on ``advert_id``; batches should therefore be sized by trigger
-(``max_files_per_trigger``) so that a batch is not tiny compared with the
-state.
+Exactly-once: each batch's output is written as a new version folder named
+after the batch id and becomes visible only when its publish marker is
+written (see :mod:`estatelens.sources.sinks`). If the job stops after that,
+the restarted query replays the batch, finds the version already published
+and only lets the batch commit its streaming state; if it stops before, the
+unmarked folder is ignored and the batch is written again.
+
+Scale notes: the dedupe and aggregation state lives in the RocksDB state
+store provider (set by :func:`estatelens.session.build_session`) on local
+disk, checkpointed to the shared folder. The advert-state batch cost grows
+with the batch, not with the state. The removal-count merge rewrites its
+per-advert table each batch (a full outer join with the batch's removals);
+it should run with large batches (``max_files_per_trigger``).
 """
 
 from __future__ import annotations
@@ -43,7 +45,8 @@ from estatelens.operators.feed import PRICE, REMOVED, change_kind
 from estatelens.sources.raw import ADVERT_CHANGES_SCHEMA
 from estatelens.sources.sinks import publish_tables, published_versions, read_published
 
-ADVERT_STATE = "advert_state"
+ADVERT_CHANGELOG = "advert_state_changes"
+ADVERT_SNAPSHOT = "advert_state_snapshot"
 REMOVAL_STATE = "removal_state"
 
 ADVERT_STATE_COLUMNS = ["advert_id", "price_events", "current_price", "removed_at", "last_changed_at"]
@@ -126,52 +129,93 @@ def advert_partials(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_advert_state(previous: DataFrame | None, partials: DataFrame) -> DataFrame:
-    """Combine a state table with new partials (full outer join on advert)."""
-    if previous is None:
-        return partials
-    old = previous.alias("o")
-    new = partials.alias("n")
-    joined = old.join(new, F.col("o.advert_id") == F.col("n.advert_id"), "full")
-    take_new = F.col("o.price_key").isNull() | (F.col("n.price_key") > F.col("o.price_key"))
-    take_new = F.col("n.price_key").isNotNull() & take_new
-    return joined.select(
-        F.coalesce("o.advert_id", "n.advert_id").alias("advert_id"),
-        (F.coalesce("o.price_events", F.lit(0)) + F.coalesce("n.price_events", F.lit(0))).cast("long").alias("price_events"),
-        F.when(take_new, F.col("n.price_key")).otherwise(F.col("o.price_key")).alias("price_key"),
-        F.when(take_new, F.col("n.current_price")).otherwise(F.col("o.current_price")).alias("current_price"),
-        F.least("o.removed_at", "n.removed_at").alias("removed_at"),
-        F.greatest("o.last_changed_at", "n.last_changed_at").alias("last_changed_at"),
-    )
+def _batch_of(version_path: str) -> int:
+    """Batch id encoded in a version folder name (``b000000000012-...``)."""
+    return int(version_path.rstrip("/").rsplit("/", 1)[-1][1:13])
 
 
 def run_advert_state(
-    spark: SparkSession, feed_path: str, out_root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    feed_path: str,
+    out_root: str,
+    max_files_per_trigger: int | None = None,
+    compact: bool = True,
 ) -> DataFrame:
-    """Stream the feed into the advert state table under ``out_root`` until
-    all available files are processed; return the current state."""
-    state_root = f"{out_root.rstrip('/')}/tables"
+    """Stream the feed into the advert state under ``out_root`` until all
+    available files are processed; return the current state.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if _already_merged(spark, state_root, ADVERT_STATE, batch_id):
+    Each batch's output holds the complete totals of the adverts the batch
+    touched (update mode), tagged with the batch id. With ``compact`` the
+    changelog is folded into a snapshot once the run ends."""
+    tables = f"{out_root.rstrip('/')}/tables"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if _already_merged(spark, tables, ADVERT_CHANGELOG, batch_id):
             _drain(batch)
             return
-        previous = _previous(spark, state_root, ADVERT_STATE, table="state")
-        merged = merge_advert_state(previous, advert_partials(batch))
-        publish_tables({"state": merged}, state_root, ADVERT_STATE, version=_batch_version(batch_id))
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        publish_tables({"state": rows}, tables, ADVERT_CHANGELOG, version=_batch_version(batch_id))
 
-    _run(spark, feed_path, f"{out_root.rstrip('/')}/checkpoint", merge, max_files_per_trigger)
+    query = (
+        advert_partials(feed_stream(spark, feed_path, max_files_per_trigger))
+        .writeStream.outputMode("update")
+        .foreachBatch(append)
+        .option("checkpointLocation", f"{out_root.rstrip('/')}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    if compact:
+        compact_advert_state(spark, out_root)
     return current_advert_state(spark, out_root)
 
 
+def _advert_state_rows(spark: SparkSession, out_root: str) -> tuple[DataFrame | None, int]:
+    """Latest snapshot plus the changelog versions after it, and the last
+    batch id they cover."""
+    tables = f"{out_root.rstrip('/')}/tables"
+    snapshots = published_versions(spark, tables, ADVERT_SNAPSHOT)
+    covered = _batch_of(snapshots[-1]) if snapshots else -1
+    paths = [f"{snapshots[-1]}/state"] if snapshots else []
+    changes = [v for v in published_versions(spark, tables, ADVERT_CHANGELOG) if _batch_of(v) > covered]
+    paths += [f"{v}/state" for v in changes]
+    last = max([covered] + [_batch_of(v) for v in changes])
+    if not paths:
+        return None, last
+    return spark.read.parquet(*paths), last
+
+
 def current_advert_state(spark: SparkSession, out_root: str) -> DataFrame:
-    state_root = f"{out_root.rstrip('/')}/tables"
-    if not published_versions(spark, state_root, ADVERT_STATE):
+    """Each advert's row from the latest batch that touched it."""
+    rows, _ = _advert_state_rows(spark, out_root)
+    if rows is None:
         return spark.createDataFrame(
             [], "advert_id bigint, price_events bigint, current_price double, "
             "removed_at timestamp_ntz, last_changed_at timestamp_ntz"
         )
-    return read_published(spark, state_root, ADVERT_STATE, table="state").select(*ADVERT_STATE_COLUMNS)
+    latest = rows.groupBy("advert_id").agg(
+        F.max_by(F.struct(*[c for c in rows.columns if c != "advert_id"]), "batch_id").alias("s")
+    )
+    return latest.select("advert_id", *[F.col(f"s.{c}").alias(c) for c in ADVERT_STATE_COLUMNS[1:]])
+
+
+def compact_advert_state(spark: SparkSession, out_root: str) -> None:
+    """Fold the changelog into a snapshot covering the last batch, so reads
+    start from it. Older versions are left for the retention policy."""
+    rows, last = _advert_state_rows(spark, out_root)
+    if rows is None:
+        return
+    tables = f"{out_root.rstrip('/')}/tables"
+    snapshots = published_versions(spark, tables, ADVERT_SNAPSHOT)
+    if snapshots and _batch_of(snapshots[-1]) >= last:
+        return
+    latest = rows.groupBy("advert_id").agg(
+        F.max_by(F.struct(*[c for c in rows.columns if c not in ("advert_id", "batch_id")]), "batch_id").alias("s")
+    )
+    snapshot = latest.select("advert_id", "s.*").withColumn("batch_id", F.lit(last).cast("long"))
+    publish_tables({"state": snapshot}, tables, ADVERT_SNAPSHOT, version=_batch_version(last))
 
 
 # Removal counts -----------------------------------------------------------------
