@@ -11,9 +11,11 @@ live in Spark's checkpointed state store).
   changed, as one changelog version. The current table is each advert's
   row from its latest version; :func:`compact_advert_state` folds the
   changelog into a snapshot so reads stay short.
-- :func:`run_removal_counts` keeps each advert's earliest removal and the
-  number of adverts removed per calendar month, updated by +1/-1 deltas when
-  a late event moves an advert's earliest removal to another month.
+- :func:`run_removal_counts` keeps each advert's earliest removal in the
+  state store (``applyInPandasWithState``, which can emit the old and the
+  new value when a late event moves it earlier) and turns each batch's
+  changes into +1/-1 deltas on the small table of adverts removed per
+  calendar month.
 
 Every merge rule is associative and commutative (sums, min, max, and
 max-by on ``(changed_at, change_id)``), so the final tables depend only on
@@ -28,16 +30,12 @@ unmarked folder is ignored and the batch is written again.
 
 Scale notes: the dedupe and aggregation state lives in the RocksDB state
 store provider (set by :func:`estatelens.session.build_session`) on local
-disk, checkpointed to the shared folder. The advert-state batch cost grows
-with the batch, not with the state. The removal-count merge rewrites its
-per-advert table each batch (a full outer join with the batch's removals);
-it should run with large batches (``max_files_per_trigger``).
+disk, checkpointed to the shared folder. Both jobs' batch cost grows with
+the batch, not with the state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +45,7 @@ from estatelens.sources.sinks import publish_tables, published_versions, read_pu
 
 ADVERT_CHANGELOG = "advert_state_changes"
 ADVERT_SNAPSHOT = "advert_state_snapshot"
-REMOVAL_STATE = "removal_state"
+REMOVAL_STATE = "removal_counts"
 
 ADVERT_STATE_COLUMNS = ["advert_id", "price_events", "current_price", "removed_at", "last_changed_at"]
 
@@ -94,25 +92,6 @@ def _previous(spark: SparkSession, root: str, name: str, table: str | None = Non
     return read_published(spark, root, name, table=table)
 
 
-def _run(
-    spark: SparkSession,
-    feed_path: str,
-    checkpoint: str,
-    merge: Callable[[DataFrame, int], None],
-    max_files_per_trigger: int | None,
-) -> None:
-    query = (
-        feed_stream(spark, feed_path, max_files_per_trigger)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 # Advert state -----------------------------------------------------------------
 
 
@@ -220,30 +199,50 @@ def compact_advert_state(spark: SparkSession, out_root: str) -> None:
 
 # Removal counts -----------------------------------------------------------------
 
+# Wall-clock moments travel through the per-advert state as ISO strings:
+# they sort like the moments and carry no time zone.
+MOMENT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-def merge_removals(previous: DataFrame | None, batch_removals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New per-advert earliest removals and the month deltas they cause.
+REMOVAL_CHANGE_SCHEMA = "advert_id long, old_at string, new_at string"
 
-    ``batch_removals`` has one row per advert with the batch's earliest
-    removal. An advert whose earliest removal is new adds +1 to its month;
-    one whose earliest removal moves earlier adds -1 to the old month and +1
-    to the new one."""
-    if previous is None:
-        merged = batch_removals
-        changed = batch_removals.select(F.lit(None).cast("timestamp_ntz").alias("old_at"), F.col("removed_at").alias("new_at"))
-    else:
-        old = previous.alias("o")
-        new = batch_removals.alias("n")
-        joined = old.join(new, F.col("o.advert_id") == F.col("n.advert_id"), "full")
-        merged = joined.select(
-            F.coalesce("o.advert_id", "n.advert_id").alias("advert_id"),
-            F.least("o.removed_at", "n.removed_at").alias("removed_at"),
-        )
-        changed = joined.where(
-            F.col("n.removed_at").isNotNull()
-            & (F.col("o.removed_at").isNull() | (F.col("n.removed_at") < F.col("o.removed_at")))
-        ).select(F.col("o.removed_at").alias("old_at"), F.col("n.removed_at").alias("new_at"))
-    deltas = changed.select(
+
+def _earliest_removal(key, batches, state):
+    """Per advert: keep the earliest removal moment seen so far and emit the
+    old and new moment whenever a (possibly late) event moves it earlier."""
+    import pandas as pd
+
+    old = state.get[0] if state.exists else None
+    new = old
+    for pdf in batches:
+        earliest = pdf["at"].min()
+        if new is None or earliest < new:
+            new = earliest
+    if new != old:
+        state.update((new,))
+        yield pd.DataFrame({"advert_id": [key[0]], "old_at": [old], "new_at": [new]})
+
+
+def removal_changes(events: DataFrame) -> DataFrame:
+    """Streaming: per advert, (old, new) earliest removal whenever it moves.
+
+    Spark's built-in streaming aggregations emit only the new value; the
+    month counts also need the old one, so the per-advert state is kept with
+    ``applyInPandasWithState`` (state in the state store, one small pandas
+    call per advert and batch)."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    removals = events.where(F.col("kind") == REMOVED).select(
+        "advert_id", F.date_format("changed_at", MOMENT_FORMAT).alias("at")
+    )
+    return removals.groupBy("advert_id").applyInPandasWithState(
+        _earliest_removal, REMOVAL_CHANGE_SCHEMA, "at string", "Update", GroupStateTimeout.NoTimeout
+    )
+
+
+def month_deltas(changes: DataFrame) -> DataFrame:
+    """+1 for the month of each new earliest removal, -1 for the month it
+    left; summed per year and month."""
+    moments = changes.select(
         F.explode(
             F.array(
                 F.struct(F.col("new_at").alias("at"), F.lit(1).alias("delta")),
@@ -251,10 +250,10 @@ def merge_removals(previous: DataFrame | None, batch_removals: DataFrame) -> tup
             )
         ).alias("d")
     ).where(F.col("d.at").isNotNull())
-    month_deltas = deltas.groupBy(
-        F.year("d.at").alias("year"), F.month("d.at").alias("month")
-    ).agg(F.sum("d.delta").cast("long").alias("delta"))
-    return merged, month_deltas
+    at = F.col("d.at").cast("timestamp_ntz")
+    return moments.groupBy(F.year(at).alias("year"), F.month(at).alias("month")).agg(
+        F.sum("d.delta").cast("long").alias("delta")
+    )
 
 
 def apply_month_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
@@ -271,32 +270,35 @@ def run_removal_counts(
     spark: SparkSession, feed_path: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the feed into removals per calendar month (each advert once, at
-    its earliest removal); return the current monthly counts."""
-    state_root = f"{out_root.rstrip('/')}/tables"
+    its earliest removal); return the current monthly counts.
+
+    Each batch's changes become month deltas merged into the small monthly
+    table, so a batch costs in proportion to the batch."""
+    tables = f"{out_root.rstrip('/')}/tables"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _already_merged(spark, state_root, REMOVAL_STATE, batch_id):
+        if _already_merged(spark, tables, REMOVAL_STATE, batch_id):
             _drain(batch)
             return
-        # Both sub-tables derive from the batch; persisting its per-advert
-        # removals runs the stateful dedupe once per batch.
-        batch_removals = (
-            batch.where(F.col("kind") == REMOVED).groupBy("advert_id").agg(F.min("changed_at").alias("removed_at"))
-        ).persist()
-        has_state = bool(published_versions(spark, state_root, REMOVAL_STATE))
-        prev_adverts = _previous(spark, state_root, REMOVAL_STATE, table="adverts") if has_state else None
-        prev_months = _previous(spark, state_root, REMOVAL_STATE, table="months") if has_state else None
-        adverts, deltas = merge_removals(prev_adverts, batch_removals)
-        months = apply_month_deltas(prev_months, deltas)
-        publish_tables({"adverts": adverts, "months": months}, state_root, REMOVAL_STATE, version=_batch_version(batch_id))
-        batch_removals.unpersist()
-
-    _run(spark, feed_path, f"{out_root.rstrip('/')}/checkpoint", merge, max_files_per_trigger)
+        months = apply_month_deltas(_previous(spark, tables, REMOVAL_STATE, table="months"), month_deltas(batch))
+        publish_tables({"months": months}, tables, REMOVAL_STATE, version=_batch_version(batch_id))
+
+    query = (
+        removal_changes(feed_stream(spark, feed_path, max_files_per_trigger))
+        .writeStream.outputMode("update")
+        .foreachBatch(merge)
+        .option("checkpointLocation", f"{out_root.rstrip('/')}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return current_removal_counts(spark, out_root)
 
 
 def current_removal_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    state_root = f"{out_root.rstrip('/')}/tables"
-    if not published_versions(spark, state_root, REMOVAL_STATE):
+    tables = f"{out_root.rstrip('/')}/tables"
+    if not published_versions(spark, tables, REMOVAL_STATE):
         return spark.createDataFrame([], "year int, month int, removed bigint")
-    return read_published(spark, state_root, REMOVAL_STATE, table="months").select("year", "month", "removed")
+    return read_published(spark, tables, REMOVAL_STATE, table="months").select("year", "month", "removed")
