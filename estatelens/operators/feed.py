@@ -17,6 +17,7 @@ from estatelens.operators.aggregates import count_rows
 
 PRICE = "price"
 REMOVED = "removed"
+OTHER = "other"
 
 RECONCILIATION_CHECKS = ("unknown_advert", "removed_but_open", "removal_day_mismatch", "price_mismatch")
 
@@ -26,9 +27,18 @@ def change_kind(change_type: str = "change_type") -> Column:
 
 
 def distinct_events(changes: DataFrame) -> DataFrame:
-    """Each ``change_id`` once, with the normalised ``kind``. The dedupe is a
-    partial aggregate, so repeated deliveries collapse map-side."""
-    return changes.dropDuplicates(["change_id"]).withColumn("kind", change_kind())
+    """Each ``change_id`` once, with the normalised ``kind`` (``price``,
+    ``removed`` or ``other``). The dedupe is a partial aggregate, so repeated
+    deliveries collapse map-side. The kind is coded as a small integer
+    before the dedupe, so every carried column has a fixed width and Spark
+    dedupes with a hash aggregate instead of sorting the feed."""
+    kind = change_kind()
+    code = F.when(kind == PRICE, F.lit(1)).when(kind == REMOVED, F.lit(2)).otherwise(F.lit(0))
+    coded = changes.select(
+        "change_id", "advert_id", "changed_at", "received_at", "new_price", code.alias("kind_code")
+    ).dropDuplicates(["change_id"])
+    named = F.when(F.col("kind_code") == 1, F.lit(PRICE)).when(F.col("kind_code") == 2, F.lit(REMOVED))
+    return coded.select("*", named.otherwise(F.lit(OTHER)).alias("kind")).drop("kind_code")
 
 
 def event_order() -> Column:
@@ -64,22 +74,48 @@ def earliest_removals(changes: DataFrame) -> DataFrame:
     )
 
 
+def first_price_cuts(changes: DataFrame) -> DataFrame:
+    """Per advert with a price cut: ``first_cut_at``, the moment of its
+    earliest price event priced below the advert's preceding price event
+    (events ordered by ``changed_at``, then ``change_id``).
+
+    An advert's price events are cut into day chunks, which are contiguous
+    in that order. ``lag`` runs inside each (advert, day) chunk, so one task
+    orders at most one advert-day of events however much of the feed one
+    advert holds. Each chunk reduces to its first and last price, first
+    moment and earliest inner cut; a second ``lag`` over an advert's chunks,
+    ordered by day, finds cuts across chunk borders. That window sees at
+    most one row per calendar day of the feed for each advert.
+    """
+    prices = distinct_events(changes).where(F.col("kind") == PRICE).withColumn("day", F.to_date("changed_at"))
+    in_chunk = Window.partitionBy("advert_id", "day").orderBy("changed_at", "change_id")
+    marked = prices.withColumn("previous_price", F.lag("new_price").over(in_chunk))
+    chunks = marked.groupBy("advert_id", "day").agg(
+        F.min_by("new_price", event_order()).alias("first_price"),
+        F.max_by("new_price", event_order()).alias("last_price"),
+        F.min("changed_at").alias("first_at"),
+        F.min(F.when(F.col("new_price") < F.col("previous_price"), F.col("changed_at"))).alias("inner_cut_at"),
+    )
+    by_day = Window.partitionBy("advert_id").orderBy("day")
+    border_cut = F.when(F.col("first_price") < F.lag("last_price").over(by_day), F.col("first_at"))
+    chunk_cut = F.least(F.col("inner_cut_at"), border_cut)
+    return (
+        chunks.select("advert_id", chunk_cut.alias("cut_at"))
+        .groupBy("advert_id")
+        .agg(F.min("cut_at").alias("first_cut_at"))
+        .where(F.col("first_cut_at").isNotNull())
+    )
+
+
 def price_cut_before_removal(changes: DataFrame, listings: DataFrame) -> DataFrame:
     """Share of adverts removed in the feed that had a price cut at or before
     their earliest removal, per region group.
 
     A cut is a price event below the same advert's preceding price event.
-    The preceding event comes from ``lag`` over a window partitioned by
-    advert; the per-advert aggregate that follows reuses that partitioning,
-    so the feed is shuffled once.
+    See :func:`first_price_cuts` for how an advert's history is split so
+    that a very active advert is not ordered in one task.
     """
-    events = distinct_events(changes).where(F.col("kind").isin(PRICE, REMOVED))
-    prices = events.where(F.col("kind") == PRICE)
-    by_advert = Window.partitionBy("advert_id").orderBy("changed_at", "change_id")
-    cuts = prices.withColumn("previous_price", F.lag("new_price").over(by_advert)).where(
-        F.col("new_price") < F.col("previous_price")
-    )
-    first_cut = cuts.groupBy("advert_id").agg(F.min("changed_at").alias("first_cut_at"))
+    first_cut = first_price_cuts(changes)
     removals = earliest_removals(changes)
     per_advert = removals.join(first_cut, "advert_id", "left")
     regions = listings.where(F.col("region_group").isNotNull()).select(

@@ -22,7 +22,7 @@ from estatelens.plans.duckdb_sql import reference_sql
 CHECKED = [
     "time_on_market_report", "seasonality_report", "settlement_report", "listing_quality_report",
     "relisted_flats", "agency_share", "monthly_trend", "yearly_market_summary", "price_revision_summary",
-    "feed_snapshot_reconciliation", "open_stock_by_month", "settlement_kind_profile",
+    "feed_snapshot_reconciliation", "open_stock_by_month", "settlement_kind_profile", "price_cut_before_removal",
 ]
 
 
