@@ -368,22 +368,28 @@ def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.late_feed_events(_raw(spark, data_dir).advert_changes)
 
 
-def advert_state_upsert(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def advert_state_upsert(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, dedupe_horizon: str | None = None
+) -> DataFrame:
     """Run the advert-state stream over the feed to completion and return the
-    state table it maintains."""
+    state table it maintains. ``dedupe_horizon`` bounds the dedupe state (see
+    :func:`estatelens.streaming.feed_state.feed_stream`)."""
     from estatelens.streaming import feed_state
 
     out_root = out_root or run_dir(spark, "advert_state")
-    return feed_state.run_advert_state(spark, _feed_path(data_dir), out_root)
+    return feed_state.run_advert_state(spark, _feed_path(data_dir), out_root, dedupe_horizon=dedupe_horizon)
 
 
-def removal_events_stream(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def removal_events_stream(
+    spark: SparkSession, data_dir: str, out_root: str | None = None, dedupe_horizon: str | None = None
+) -> DataFrame:
     """Run the removal-count stream over the feed to completion and return the
-    monthly counts it maintains."""
+    monthly counts it maintains. ``dedupe_horizon`` bounds the dedupe state
+    (see :func:`estatelens.streaming.feed_state.feed_stream`)."""
     from estatelens.streaming import feed_state
 
     out_root = out_root or run_dir(spark, "removal_counts")
-    return feed_state.run_removal_counts(spark, _feed_path(data_dir), out_root)
+    return feed_state.run_removal_counts(spark, _feed_path(data_dir), out_root, dedupe_horizon=dedupe_horizon)
 
 
 def _feed_path(data_dir: str) -> str:

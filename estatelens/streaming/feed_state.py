@@ -31,7 +31,9 @@ unmarked folder is ignored and the batch is written again.
 Scale notes: the dedupe and aggregation state lives in the RocksDB state
 store provider (set by :func:`estatelens.session.build_session`) on local
 disk, checkpointed to the shared folder. Both jobs' batch cost grows with
-the batch, not with the state.
+the batch, not with the state. The per-advert state grows with the number
+of adverts; the dedupe state grows with the feed unless ``dedupe_horizon``
+bounds it (see :func:`feed_stream`).
 """
 
 from __future__ import annotations
@@ -50,8 +52,23 @@ REMOVAL_STATE = "removal_counts"
 ADVERT_STATE_COLUMNS = ["advert_id", "price_events", "current_price", "removed_at", "last_changed_at"]
 
 
-def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a deduplicated stream with the normalised ``kind``."""
+def feed_stream(
+    spark: SparkSession,
+    feed_path: str,
+    max_files_per_trigger: int | None = None,
+    dedupe_horizon: str | None = None,
+) -> DataFrame:
+    """The feed as a deduplicated stream with the normalised ``kind``.
+
+    By default every seen ``change_id`` stays in the state store, so a
+    repeated delivery is dropped however late it comes, and the dedupe state
+    grows with the feed. ``dedupe_horizon`` (for example ``"30 days"``,
+    sized from :func:`estatelens.operators.feed.late_feed_events`) bounds
+    that state: ids are kept until the watermark on ``received_at`` passes
+    them by the horizon. A repeated delivery is an exact copy, so a copy
+    that comes later than that is behind the watermark and is dropped too;
+    the one thing lost is a first delivery whose ``received_at`` is more
+    than the horizon behind the newest arrival already read."""
     reader = spark.readStream.schema(ADVERT_CHANGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -61,7 +78,19 @@ def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int
         parent, name = feed_path.rstrip("/").rsplit("/", 1)
         feed_path = f"{parent}/{{{name}}}"
     events = reader.parquet(feed_path)
-    return events.dropDuplicates(["change_id"]).withColumn("kind", change_kind())
+    if dedupe_horizon:
+        # Watermarks need a TIMESTAMP column; the feed's times carry no zone,
+        # so read the same wall-clock value as UTC.
+        micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
+        arrivals = events.withColumn("arrived_at", F.timestamp_micros(micros))
+        deduped = (
+            arrivals.withWatermark("arrived_at", dedupe_horizon)
+            .dropDuplicatesWithinWatermark(["change_id"])
+            .drop("arrived_at")
+        )
+    else:
+        deduped = events.dropDuplicates(["change_id"])
+    return deduped.withColumn("kind", change_kind())
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -119,6 +148,7 @@ def run_advert_state(
     out_root: str,
     max_files_per_trigger: int | None = None,
     compact: bool = True,
+    dedupe_horizon: str | None = None,
 ) -> DataFrame:
     """Stream the feed into the advert state under ``out_root`` until all
     available files are processed; return the current state.
@@ -136,7 +166,7 @@ def run_advert_state(
         publish_tables({"state": rows}, tables, ADVERT_CHANGELOG, version=_batch_version(batch_id))
 
     query = (
-        advert_partials(feed_stream(spark, feed_path, max_files_per_trigger))
+        advert_partials(feed_stream(spark, feed_path, max_files_per_trigger, dedupe_horizon))
         .writeStream.outputMode("update")
         .foreachBatch(append)
         .option("checkpointLocation", f"{out_root.rstrip('/')}/checkpoint")
@@ -267,7 +297,11 @@ def apply_month_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFra
 
 
 def run_removal_counts(
-    spark: SparkSession, feed_path: str, out_root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    feed_path: str,
+    out_root: str,
+    max_files_per_trigger: int | None = None,
+    dedupe_horizon: str | None = None,
 ) -> DataFrame:
     """Stream the feed into removals per calendar month (each advert once, at
     its earliest removal); return the current monthly counts.
@@ -284,7 +318,7 @@ def run_removal_counts(
         publish_tables({"months": months}, tables, REMOVAL_STATE, version=_batch_version(batch_id))
 
     query = (
-        removal_changes(feed_stream(spark, feed_path, max_files_per_trigger))
+        removal_changes(feed_stream(spark, feed_path, max_files_per_trigger, dedupe_horizon))
         .writeStream.outputMode("update")
         .foreachBatch(merge)
         .option("checkpointLocation", f"{out_root.rstrip('/')}/checkpoint")

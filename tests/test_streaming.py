@@ -71,3 +71,35 @@ def test_replayed_batch_is_merged_once(spark, odd, scratch, name):
             os.remove(os.path.join(commits, name_))
     again = RUNNERS[name](spark, feed, out, max_files_per_trigger=2)
     assert not diff_rows([tuple(r) for r in again.collect()], _expected(odd, name))
+
+
+@pytest.mark.parametrize("name", sorted(RUNNERS))
+def test_bounded_dedupe_state_gives_the_same_answer(spark, odd, scratch, name):
+    # Arrival-ordered files: every repeated delivery is within the horizon of
+    # its first copy, so the bounded dedupe must give the exact answer.
+    feed = os.path.join(scratch, "feed")
+    _write_chunks(odd, feed, range(CHUNKS))
+    out = RUNNERS[name](spark, feed, os.path.join(scratch, "out"), max_files_per_trigger=1, dedupe_horizon="30 days")
+    assert not diff_rows([tuple(r) for r in out.collect()], _expected(odd, name))
+
+
+def test_dedupe_horizon_evicts_old_ids(spark, odd, scratch):
+    feed = os.path.join(scratch, "feed")
+    _write_chunks(odd, feed, range(CHUNKS))
+    distinct_ids = pq.read_table(os.path.join(odd, "advert_changes.parquet"), columns=["change_id"])
+    n_ids = len(set(distinct_ids.column(0).to_pylist()))
+
+    def held_ids(horizon):
+        query = (
+            feed_state.feed_stream(spark, feed, max_files_per_trigger=1, dedupe_horizon=horizon)
+            .writeStream.format("noop")
+            .option("checkpointLocation", os.path.join(scratch, f"checkpoint-{horizon or 'all'}"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        last = [p for p in query.recentProgress if p["stateOperators"]][-1]
+        return last["stateOperators"][0]["numRowsTotal"]
+
+    assert held_ids(None) == n_ids
+    assert held_ids("1 day") < n_ids
