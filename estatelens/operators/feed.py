@@ -9,6 +9,8 @@ partially before the shuffle on ``advert_id``.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +43,25 @@ def distinct_events(changes: DataFrame) -> DataFrame:
     return coded.select("*", named.otherwise(F.lit(OTHER)).alias("kind")).drop("kind_code")
 
 
+# Offsets that make both parts of the order key non-negative: microseconds
+# between the years 1 and 9999 lie within 3 * 10**17 of 1970, and a long
+# change id within 2**63 of zero. Null parts become 0 and sort first.
+_TIME_OFFSET = Decimal(3 * 10**17)
+_ID_OFFSET = Decimal(2**63 + 1)
+_ID_SPAN = Decimal(2**64 + 2)
+
+
 def event_order() -> Column:
-    """Order of events within an advert: by ``changed_at``, then ``change_id``."""
-    return F.struct("changed_at", "change_id")
+    """Order of events within an advert: by ``changed_at``, then
+    ``change_id``, nulls first in both, as one exact ``decimal(38,0)``.
+
+    A single fixed-width key lets the per-advert ``min_by``/``max_by`` run as
+    hash aggregates; a struct key would make Spark sort the feed instead."""
+    dec = "decimal(38,0)"
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', changed_at)")
+    time_part = F.coalesce(micros.cast(dec) + F.lit(_TIME_OFFSET).cast(dec), F.lit(0).cast(dec))
+    id_part = F.coalesce(F.col("change_id").cast(dec) + F.lit(_ID_OFFSET).cast(dec), F.lit(0).cast(dec))
+    return (time_part * F.lit(_ID_SPAN).cast(dec) + id_part).cast(dec)
 
 
 def price_revision_summary(changes: DataFrame) -> DataFrame:
@@ -155,12 +173,11 @@ def feed_snapshot_reconciliation(changes: DataFrame, adverts: DataFrame) -> Data
       non-null snapshot price.
     """
     events = distinct_events(changes)
+    is_price = F.col("kind") == PRICE
     per_advert = events.groupBy("advert_id").agg(
         F.min(F.when(F.col("kind") == REMOVED, F.col("changed_at"))).alias("removed_at"),
-        F.max_by(
-            F.when(F.col("kind") == PRICE, F.struct(F.col("new_price").alias("p"))),
-            F.when(F.col("kind") == PRICE, event_order()),
-        ).alias("latest_price"),
+        F.count_if(is_price).alias("price_events"),
+        F.max_by(F.when(is_price, F.col("new_price")), F.when(is_price, event_order())).alias("latest_price"),
     )
     snapshot = adverts.dropDuplicates(["advert_id"]).select(
         "advert_id", "published_at", "exposure_days", "last_price", F.lit(True).alias("known")
@@ -174,9 +191,9 @@ def feed_snapshot_reconciliation(changes: DataFrame, adverts: DataFrame) -> Data
         & F.col("published_at").isNotNull()
         & F.col("exposure_days").isNotNull()
         & (F.to_date("removed_at") != expected_day),
-        "price_mismatch": F.col("latest_price").isNotNull()
+        "price_mismatch": (F.col("price_events") > 0)
         & F.col("last_price").isNotNull()
-        & ~F.col("latest_price.p").eqNullSafe(F.col("last_price")),
+        & ~F.col("latest_price").eqNullSafe(F.col("last_price")),
     }
     totals = joined.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in checks.items()])
     rows = F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("adverts")) for n in RECONCILIATION_CHECKS])

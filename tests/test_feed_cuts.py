@@ -84,3 +84,22 @@ def test_hot_advert_matches_brute_force(spark):
         rows.append((change_id, advert, kind, changed, start, price))
     got = _run(spark, rows)
     assert got == _brute_force(rows)
+
+
+def test_event_order_key_sorts_like_time_then_id(spark):
+    from pyspark.sql import functions as F
+
+    from estatelens.operators.feed import event_order
+
+    d = dt.datetime
+    times = [
+        None, d(1, 1, 1), d(1969, 12, 31, 23, 59, 59, 999999), d(1970, 1, 1), d(2019, 5, 1, 12),
+        d(9999, 12, 31, 23, 59, 59, 999999),
+    ]
+    ids = [None, -(2**63), -1, 0, 1, 2**63 - 1]
+    rows = [(i, t, c) for i, (t, c) in enumerate((t, c) for t in times for c in ids)]
+    df = spark.createDataFrame(rows, "n int, changed_at timestamp_ntz, change_id long")
+    by_key = [r.n for r in df.orderBy(event_order()).collect()]
+    by_pair = [r.n for r in df.orderBy(F.asc_nulls_first("changed_at"), F.asc_nulls_first("change_id")).collect()]
+    assert by_key == by_pair
+    assert len({r.k for r in df.select(event_order().alias("k")).collect()}) == len(rows)
