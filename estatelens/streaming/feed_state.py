@@ -41,7 +41,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators.feed import PRICE, REMOVED, change_kind
+from estatelens.operators.feed import PRICE, REMOVED, change_kind, event_order
 from estatelens.sources.raw import ADVERT_CHANGES_SCHEMA
 from estatelens.sources.sinks import publish_tables, published_versions, read_published
 
@@ -127,7 +127,7 @@ def _previous(spark: SparkSession, root: str, name: str, table: str | None = Non
 def advert_partials(events: DataFrame) -> DataFrame:
     """Per-advert partial state of a set of distinct events."""
     is_price = F.col("kind") == PRICE
-    price_key = F.when(is_price, F.struct("changed_at", "change_id"))
+    price_key = F.when(is_price, event_order())
     return events.where(F.col("kind").isin(PRICE, REMOVED)).groupBy("advert_id").agg(
         F.count_if(is_price).alias("price_events"),
         F.max(price_key).alias("price_key"),
@@ -204,10 +204,10 @@ def current_advert_state(spark: SparkSession, out_root: str) -> DataFrame:
             [], "advert_id bigint, price_events bigint, current_price double, "
             "removed_at timestamp_ntz, last_changed_at timestamp_ntz"
         )
-    latest = rows.groupBy("advert_id").agg(
-        F.max_by(F.struct(*[c for c in rows.columns if c != "advert_id"]), "batch_id").alias("s")
-    )
-    return latest.select("advert_id", *[F.col(f"s.{c}").alias(c) for c in ADVERT_STATE_COLUMNS[1:]])
+    # An advert has at most one row per batch, so taking each column from
+    # the row of the largest batch id keeps whole rows; fixed-width columns
+    # keep this a hash aggregate.
+    return rows.groupBy("advert_id").agg(*[F.max_by(c, "batch_id").alias(c) for c in ADVERT_STATE_COLUMNS[1:]])
 
 
 def compact_advert_state(spark: SparkSession, out_root: str) -> None:
@@ -220,10 +220,9 @@ def compact_advert_state(spark: SparkSession, out_root: str) -> None:
     snapshots = published_versions(spark, tables, ADVERT_SNAPSHOT)
     if snapshots and _batch_of(snapshots[-1]) >= last:
         return
-    latest = rows.groupBy("advert_id").agg(
-        F.max_by(F.struct(*[c for c in rows.columns if c not in ("advert_id", "batch_id")]), "batch_id").alias("s")
-    )
-    snapshot = latest.select("advert_id", "s.*").withColumn("batch_id", F.lit(last).cast("long"))
+    carried = [c for c in rows.columns if c not in ("advert_id", "batch_id")]
+    latest = rows.groupBy("advert_id").agg(*[F.max_by(c, "batch_id").alias(c) for c in carried])
+    snapshot = latest.withColumn("batch_id", F.lit(last).cast("long"))
     publish_tables({"state": snapshot}, tables, ADVERT_SNAPSHOT, version=_batch_version(last))
 
 
