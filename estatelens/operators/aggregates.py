@@ -14,14 +14,27 @@ from pyspark.sql import functions as F
 from estatelens.operators.derive import price_per_m2
 
 
+# Type of exact sums: doubles (such as a listing's price per m²) are taken
+# to 12 decimal places, integers and money decimals are kept exactly.
+EXACT_SUM = "decimal(38,12)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of the non-null values as a decimal. The sum is exact, so it does
+    not depend on row order or on how rows are split into partitions (a sum
+    of doubles can differ in its last bit between two runs)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast(EXACT_SUM))
+
+
 def mean(c: str | Column) -> Column:
     """Mean of the non-null values as a double; null when none.
 
-    The sum is exact for decimals and integers (Spark's ``avg`` of a decimal
-    would round the mean to the input scale plus four digits); only the
-    final division is done in double precision."""
+    The sum is exact (:func:`exact_sum`; Spark's ``avg`` of a decimal would
+    also round the mean to the input scale plus four digits); only the final
+    division is done in double precision."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
+    return F.try_divide(exact_sum(col).cast("double"), F.count(col).cast("double"))
 
 
 def lower_median(c: str) -> Column:

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions import percent, safe_ratio
-from estatelens.operators.aggregates import count_rows, mean, mean_exposure, mean_price_per_m2, removed_count
+from estatelens.operators.aggregates import (
+    count_rows,
+    exact_sum,
+    mean,
+    mean_exposure,
+    mean_price_per_m2,
+    removed_count,
+)
 from estatelens.operators.derive import filter_region, price_per_m2
 from estatelens.operators.ranking import extremes, metric_spread
 
@@ -148,9 +155,9 @@ def settlement_kind_profile(listings: DataFrame, region: str = "periphery") -> D
         .agg(
             count_rows().alias("n"),
             removed_count().alias("removed"),
-            F.sum(price_per_m2()).alias("ppm_sum"),
+            exact_sum(price_per_m2()).alias("ppm_sum"),
             F.count(price_per_m2()).alias("ppm_n"),
-            F.sum("exposure_days").alias("exp_sum"),
+            exact_sum("exposure_days").alias("exp_sum"),
         )
     )
     per_kind = per_place.groupBy("settlement_kind").agg(

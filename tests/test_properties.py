@@ -9,7 +9,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -88,6 +88,15 @@ def test_peaks_and_alignment(spark, rows, k):
 
 @SETTINGS
 @given(rows=st.lists(listing, min_size=1, max_size=40))
+# Price-per-m² ratios whose double sum differs in the last bit by order.
+@example(rows=[
+    ("Alpha", dt.date(2015, 11, 21), 899, 3356, 275, None, None),
+    ("Alpha", dt.date(2014, 6, 1), None, 6764, 34, None, None),
+    (None, dt.date(2014, 6, 1), None, None, None, None, None),
+    (None, dt.date(2014, 6, 1), None, None, None, None, None),
+    (None, dt.date(2014, 6, 1), None, None, None, None, None),
+    ("Alpha", dt.date(2014, 6, 1), None, 4712204, 299, None, None),
+])
 def test_row_order_does_not_matter(spark, rows):
     forward = _frame(spark, rows)
     backward = _frame(spark, list(reversed(rows))).withColumn("listing_id", F.lit(len(rows) - 1) - F.col("listing_id"))
