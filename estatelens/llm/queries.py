@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from estatelens.llm.bpe import encode_documents
 from estatelens.llm.exact_dedup import exact_duplicates
 from estatelens.llm.language_id import identify_languages
+from estatelens.llm.secret_scan import KINDS, listed, scan_secrets
 from estatelens.llm.simhash import near_duplicates
 from estatelens.llm.source_mixing import mix_sources
+from estatelens.llm.token_files import read_token_files, write_token_files
 from estatelens.llm.toxicity import score_toxicity
+from estatelens.llm.vector_search import top_candidates
+from estatelens.session import run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +61,27 @@ def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the group it falls into."""
     return near_duplicates(table(spark, data_dir, "documents")).select("doc_id", "fingerprint", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    return top_candidates(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts and places, and how many are widely copied."""
+    base = F.filter("found", lambda x: x["kind"] < 3)
+    number = lambda test: F.size(F.filter("found", test)).cast("long")
+    of_kind = lambda k: number(lambda x: x["kind"] == k)
+    return scan_secrets(table(spark, data_dir, "documents")).select(
+        "doc_id", *[of_kind(k).alias(f"n_{KINDS[k]}") for k in range(3)],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        of_kind(3).alias("n_owned"), number(lambda x: x["owners"] > 1).alias("n_copied"),
+    )
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files and list what the files hold."""
+    path = run_dir(spark, "token-files")
+    write_token_files(table(spark, data_dir, "documents"), path)
+    return read_token_files(spark.read.parquet(path)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 import numpy as np
 
 #: A task forgets its words before the next batch once it knows so many.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 
 
 class WordNumbers(dict):
