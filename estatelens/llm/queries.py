@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from estatelens.llm.bpe import encode_documents
 from estatelens.llm.exact_dedup import exact_duplicates
 from estatelens.llm.language_id import identify_languages
+from estatelens.llm.passage_dedup import remove_repeated_passages
 from estatelens.llm.secret_scan import KINDS, listed, scan_secrets
 from estatelens.llm.simhash import near_duplicates
 from estatelens.llm.source_mixing import mix_sources
@@ -85,3 +86,12 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "token-files")
     write_token_files(table(spark, data_dir, "documents"), path)
     return read_token_files(spark.read.parquet(path)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that earlier ones have."""
+    cut = remove_repeated_passages(table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
