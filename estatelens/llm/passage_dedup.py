@@ -18,6 +18,8 @@ ANCHOR = 20
 BATCH_BITS = 7
 #: Stretches with one anchor are sent window by window if more of them differ.
 CROWDED = 1000
+#: Text behind one slice of the stretches, and the least number of slices.
+SLICE_BYTES, LEAST_SLICES = 16 << 20, 16
 #: Texts are read in pieces of so many windows.
 PIECE = 1 << 20
 
@@ -296,8 +298,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CRO
     as smaller than any other; rows of equal id do not affect each other.
     Further columns are ignored.
     """
-    slices = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = with_row_id(docs.select("doc_id", whole_text().alias("text")))
+    slices = max(LEAST_SLICES, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES)
     texts = rows.select(
         F.shiftright("row_id", BATCH_BITS).alias("batch"), F.lit(TEXT).alias("kind"), F.lit(0).alias("slice"), "row_id",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.encode("text", "UTF-8").alias("data"),
