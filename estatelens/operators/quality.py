@@ -114,8 +114,9 @@ def price_per_m2_outliers(listings: DataFrame, fence: float = 3.0, accuracy: int
     settlement: outside ``[q1 - fence * iqr, q3 + fence * iqr]`` of the log
     values. Logs make a hundredfold-too-small price stand out however wide
     the settlement's range is. Quartiles come from ``percentile_approx``
-    (bounded memory per group, partial aggregation), so a settlement with
-    most of the listings is no harder than a small one. Listings with no
+    (bounded memory per group, partial aggregation), and the fences, one
+    row per settlement of the fixed place table, are broadcast, so a settlement
+    with most of the listings stays spread over all tasks. Listings with no
     settlement form one group of their own. Returns every listing that has a
     price per m², with its settlement's median and fences.
     """
@@ -137,7 +138,7 @@ def price_per_m2_outliers(listings: DataFrame, fence: float = 3.0, accuracy: int
         (F.col("q")[0] - fence * (F.col("q")[2] - F.col("q")[0])).alias("log_low"),
         (F.col("q")[2] + fence * (F.col("q")[2] - F.col("q")[0])).alias("log_high"),
     )
-    flagged = logs.join(stats, "group_key", "inner")
+    flagged = logs.join(F.broadcast(stats), "group_key", "inner")
     return flagged.select(
         "listing_id",
         "settlement",

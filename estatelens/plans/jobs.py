@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from estatelens.operators import derive, feed, models, profiles, quality, seasonality, segments, settlements, sketches
 from estatelens.plans import reports
-from estatelens.session import materialize, run_dir
+from estatelens.session import materialize, run_dir, shared_dir
 from estatelens.sources.listings import (
     LISTING_COLUMNS,
     listing_dates,
@@ -115,27 +115,35 @@ def clean_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports -------------------------------------------------------------------
 
 
-def time_on_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.time_on_market_report(_listings(spark, data_dir))
+def time_on_market_report(spark: SparkSession, data_dir: str, listings: DataFrame | None = None) -> DataFrame:
+    """``listings`` is the table that :func:`ingest_listings` wrote; without it
+    the raw exports are read."""
+    return reports.time_on_market_report(_listings(spark, data_dir) if listings is None else listings)
 
 
-def seasonality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.seasonality_report(_listings(spark, data_dir, published=EVENTS))
+def seasonality_report(spark: SparkSession, data_dir: str, listings: DataFrame | None = None) -> DataFrame:
+    """``listings`` as for :func:`time_on_market_report`."""
+    return reports.seasonality_report(_listings(spark, data_dir, published=EVENTS) if listings is None else listings)
 
 
-def settlement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.settlement_report(_listings(spark, data_dir))
+def settlement_report(spark: SparkSession, data_dir: str, listings: DataFrame | None = None) -> DataFrame:
+    """``listings`` is the table that :func:`ingest_listings` wrote; without it
+    the raw exports are read."""
+    return reports.settlement_report(_listings(spark, data_dir) if listings is None else listings)
 
 
-def market_entry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four aggregates over the same listings: they are built once."""
-    return reports.market_entry_summary(materialize(_listings(spark, data_dir)))
+def market_entry_summary(spark: SparkSession, data_dir: str, listings: DataFrame | None = None) -> DataFrame:
+    """Several aggregates over the same listings: they are built once, unless
+    the written table is given as for :func:`time_on_market_report`."""
+    return reports.market_entry_summary(materialize(_listings(spark, data_dir)) if listings is None else listings)
 
 
 def export_dashboard_tables(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Publish the three task tables for a dashboard and report the row
-    count read back from each written table."""
-    out_root = out_root or run_dir(spark, "dashboard")
+    count read back from each written table, which must equal the number of
+    rows sent to it. By default every run publishes to the same folder, so the
+    newest version replaces what the run before left."""
+    out_root = out_root or f"{shared_dir(spark)}/estatelens/dashboard"
     listings = materialize(_listings(spark, data_dir))
     tables = [
         ("time_on_market", reports.time_on_market_report(listings)),
@@ -368,28 +376,22 @@ def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.late_feed_events(_raw(spark, data_dir).advert_changes)
 
 
-def advert_state_upsert(
-    spark: SparkSession, data_dir: str, out_root: str | None = None, dedupe_horizon: str | None = None
-) -> DataFrame:
+def advert_state_upsert(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Run the advert-state stream over the feed to completion and return the
-    state table it maintains. ``dedupe_horizon`` bounds the dedupe state (see
-    :func:`estatelens.streaming.feed_state.feed_stream`)."""
+    state table it maintains."""
     from estatelens.streaming import feed_state
 
     out_root = out_root or run_dir(spark, "advert_state")
-    return feed_state.run_advert_state(spark, _feed_path(data_dir), out_root, dedupe_horizon=dedupe_horizon)
+    return feed_state.run_advert_state(spark, _feed_path(data_dir), out_root)
 
 
-def removal_events_stream(
-    spark: SparkSession, data_dir: str, out_root: str | None = None, dedupe_horizon: str | None = None
-) -> DataFrame:
+def removal_events_stream(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Run the removal-count stream over the feed to completion and return the
-    monthly counts it maintains. ``dedupe_horizon`` bounds the dedupe state
-    (see :func:`estatelens.streaming.feed_state.feed_stream`)."""
+    monthly counts it maintains."""
     from estatelens.streaming import feed_state
 
     out_root = out_root or run_dir(spark, "removal_counts")
-    return feed_state.run_removal_counts(spark, _feed_path(data_dir), out_root, dedupe_horizon=dedupe_horizon)
+    return feed_state.run_removal_counts(spark, _feed_path(data_dir), out_root)
 
 
 def _feed_path(data_dir: str) -> str:

@@ -7,7 +7,7 @@ steps over at most a few dozen aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.operators import seasonality, segments, settlements
@@ -68,6 +68,11 @@ def settlement_report(listings: DataFrame, n: int = 10, min_listings: int = 1) -
     )
 
 
+def _metrics(*columns: str) -> Column:
+    """Columns as an array of (metric, value)."""
+    return F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in columns])
+
+
 def market_entry_summary(
     listings: DataFrame,
     published: tuple[int, int] = PUBLISHED_YEARS,
@@ -77,32 +82,28 @@ def market_entry_summary(
     k_settlements: int = 5,
 ) -> DataFrame:
     """Conclusions as ``(topic, choice, metric, value)`` rows: the fastest
-    segment per region group, hub-to-periphery ratios, months to enter the
+    segment per region group with its rooms, area and price, hub-to-periphery
+    ratios, how far monthly means of price and area lie apart, months to enter the
     market (peaks shared by publications and removals), and the most
     attractive settlements."""
     seg = segments.segment_measures(listings)
     fastest = (
         segments.extreme_segments(seg)
         .where(F.col("end") == "fastest")
+        .select("region_group", "bucket", "share")
+        .join(seg.select("region_group", "bucket", "median_rooms", "avg_area_m2", "avg_price"), ["region_group", "bucket"])
         .select(
             F.lit("fastest_segment").alias("topic"),
             F.concat_ws(" ", "region_group", "bucket").alias("choice"),
-            F.lit("share").alias("metric"),
-            F.col("share").alias("value"),
+            F.explode(_metrics("share", "median_rooms", "avg_area_m2", "avg_price")).alias("m"),
         )
+        .select("topic", "choice", "m.metric", "m.value")
     )
     ratio = segments.region_ratio(segments.region_summary(listings))
     ratios = ratio.select(
         F.lit("hub_vs_periphery").alias("topic"),
         F.lit("hub").alias("choice"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("metric"), F.col(c).alias("value"))
-                    for c in ("count_ratio", "price_ratio", "price_per_m2_ratio", "area_ratio")
-                ]
-            )
-        ).alias("m"),
+        F.explode(_metrics("count_ratio", "price_ratio", "price_per_m2_ratio", "area_ratio")).alias("m"),
     ).select("topic", "choice", "m.metric", "m.value")
     counts = seasonality.monthly_counts(listings, published, removed or published)
     months = seasonality.shared_peak_months(counts, k_months).select(
@@ -119,5 +120,9 @@ def market_entry_summary(
         F.lit("rank_sum").alias("metric"),
         F.col("rank_sum").cast("double").alias("value"),
     )
-    return fastest.unionByName(ratios).unionByName(months).unionByName(best)
+    monthly = seasonality.monthly_price_area(listings, published)
+    season = seasonality.month_metric_spread(monthly).select(
+        F.lit("season_matters").alias("topic"), F.col("metric").alias("choice"), F.explode(_metrics("spread", "ratio")).alias("m")
+    ).select("topic", "choice", "m.metric", "m.value")
+    return fastest.unionByName(ratios).unionByName(months).unionByName(season).unionByName(best)
 

@@ -51,6 +51,7 @@ LISTING_COLUMNS = [f.name for f in LISTING_SCHEMA.fields]
 
 REJECT_NULL_PUBLISHED = "null_published"
 REJECT_NEGATIVE_EXPOSURE = "negative_exposure"
+OVERSIZED_PRICE = "oversized_price"
 
 
 def positive_decimal(c, precision: int, scale: int):
@@ -198,17 +199,20 @@ def listing_dates(
 
 
 def rejected_adverts(adverts: DataFrame) -> DataFrame:
-    """Quarantine: distinct adverts the listings table leaves out, one row per
-    advert and reason, with the advert's raw columns."""
+    """Quarantine: distinct adverts the listings table leaves out, or whose price
+    it leaves out because the column can't hold it, one row per advert and
+    reason, with the advert's raw columns. The filter comes before the removal
+    of repeats, so only adverts with a fault are shuffled."""
+    oversized = F.coalesce((F.col("last_price") > 0) & positive_decimal("last_price", 14, 2).isNull(), F.lit(False))
     reasons = F.filter(
         F.array(
             F.when(F.col("published_at").isNull(), F.lit(REJECT_NULL_PUBLISHED)),
             F.when(F.col("exposure_days") < 0, F.lit(REJECT_NEGATIVE_EXPOSURE)),
+            F.when(oversized, F.lit(OVERSIZED_PRICE)),
         ),
         lambda r: r.isNotNull(),
     )
     return (
-        distinct_adverts(adverts)
-        .where(~is_accepted())
+        distinct_adverts(adverts.where(~is_accepted() | oversized))
         .select(F.explode(reasons).alias("reason"), *adverts.columns)
     )

@@ -19,7 +19,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 PUBLISHED_MARKER = "_PUBLISHED"
 SINGLE = "data"
@@ -85,8 +86,9 @@ def publish_tables(
 ) -> tuple[str, dict[str, int]]:
     """Write several sub-tables as one new version of ``name`` and publish
     them together. Returns the version folder and the row count read back
-    for each sub-table; when an expected count differs, nothing is published
-    and the call raises."""
+    for each sub-table. It must equal ``expected_rows``, by default the number
+    of rows counted on their way into the files; else nothing is published and
+    the call raises."""
     if not tables:
         raise ValueError("nothing to publish")
     spark = next(iter(tables.values())).sparkSession
@@ -95,10 +97,12 @@ def publish_tables(
     for sub, df in tables.items():
         path = f"{folder}/{sub}"
         options = FORMAT_OPTIONS.get(fmt, {})
-        df.write.format(fmt).options(**options).mode("errorifexists").save(path)
+        sent = Observation()
+        counted = df.observe(sent, F.count(F.lit(1)).alias("rows"))
+        counted.write.format(fmt).options(**options).mode("errorifexists").save(path)
         counts[sub] = spark.read.format(fmt).options(**options).load(path).count()
-        want = (expected_rows or {}).get(sub)
-        if want is not None and want != counts[sub]:
+        want = (expected_rows or {}).get(sub, sent.get["rows"])
+        if want != counts[sub]:
             raise RuntimeError(f"{name}/{sub}: expected {want} rows but read back {counts[sub]}")
     fs, marker = _hadoop_path(spark, f"{folder}/{PUBLISHED_MARKER}")
     fs.create(marker, False).close()

@@ -11,11 +11,8 @@ live in Spark's checkpointed state store).
   changed, as one changelog version. The current table is each advert's
   row from its latest version; :func:`compact_advert_state` folds the
   changelog into a snapshot so reads stay short.
-- :func:`run_removal_counts` keeps each advert's earliest removal in the
-  state store (``applyInPandasWithState``, which can emit the old and the
-  new value when a late event moves it earlier) and turns each batch's
-  changes into +1/-1 deltas on the small table of adverts removed per
-  calendar month.
+- :func:`run_removal_counts` runs the same stream and counts removals per
+  calendar month once, from the state it leaves.
 
 Every merge rule is associative and commutative (sums, min, max, and
 max-by on ``(changed_at, change_id)``), so the final tables depend only on
@@ -43,11 +40,10 @@ from pyspark.sql import functions as F
 
 from estatelens.operators.feed import PRICE, REMOVED, change_kind, event_order
 from estatelens.sources.raw import ADVERT_CHANGES_SCHEMA
-from estatelens.sources.sinks import publish_tables, published_versions, read_published
+from estatelens.sources.sinks import publish_tables, published_versions
 
 ADVERT_CHANGELOG = "advert_state_changes"
 ADVERT_SNAPSHOT = "advert_state_snapshot"
-REMOVAL_STATE = "removal_counts"
 
 ADVERT_STATE_COLUMNS = ["advert_id", "price_events", "current_price", "removed_at", "last_changed_at"]
 
@@ -56,19 +52,11 @@ def feed_stream(
     spark: SparkSession,
     feed_path: str,
     max_files_per_trigger: int | None = None,
-    dedupe_horizon: str | None = None,
 ) -> DataFrame:
     """The feed as a deduplicated stream with the normalised ``kind``.
 
-    By default every seen ``change_id`` stays in the state store, so a
-    repeated delivery is dropped however late it comes, and the dedupe state
-    grows with the feed. ``dedupe_horizon`` (for example ``"30 days"``,
-    sized from :func:`estatelens.operators.feed.late_feed_events`) bounds
-    that state: ids are kept until the watermark on ``received_at`` passes
-    them by the horizon. A repeated delivery is an exact copy, so a copy
-    that comes later than that is behind the watermark and is dropped too;
-    the one thing lost is a first delivery whose ``received_at`` is more
-    than the horizon behind the newest arrival already read."""
+    Every seen ``change_id`` stays in the state store, so a repeated delivery
+    is dropped and a first one counts, however late either comes."""
     reader = spark.readStream.schema(ADVERT_CHANGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -78,19 +66,7 @@ def feed_stream(
         parent, name = feed_path.rstrip("/").rsplit("/", 1)
         feed_path = f"{parent}/{{{name}}}"
     events = reader.parquet(feed_path)
-    if dedupe_horizon:
-        # Watermarks need a TIMESTAMP column; the feed's times carry no zone,
-        # so read the same wall-clock value as UTC.
-        micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
-        arrivals = events.withColumn("arrived_at", F.timestamp_micros(micros))
-        deduped = (
-            arrivals.withWatermark("arrived_at", dedupe_horizon)
-            .dropDuplicatesWithinWatermark(["change_id"])
-            .drop("arrived_at")
-        )
-    else:
-        deduped = events.dropDuplicates(["change_id"])
-    return deduped.withColumn("kind", change_kind())
+    return events.dropDuplicates(["change_id"]).withColumn("kind", change_kind())
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -115,20 +91,14 @@ def _drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
-def _previous(spark: SparkSession, root: str, name: str, table: str | None = None) -> DataFrame | None:
-    if not published_versions(spark, root, name):
-        return None
-    return read_published(spark, root, name, table=table)
-
-
 # Advert state -----------------------------------------------------------------
 
 
 def advert_partials(events: DataFrame) -> DataFrame:
-    """Per-advert partial state of a set of distinct events."""
+    """Per-advert totals of distinct events; an event of another type counts as a change only."""
     is_price = F.col("kind") == PRICE
     price_key = F.when(is_price, event_order())
-    return events.where(F.col("kind").isin(PRICE, REMOVED)).groupBy("advert_id").agg(
+    return events.groupBy("advert_id").agg(
         F.count_if(is_price).alias("price_events"),
         F.max(price_key).alias("price_key"),
         F.max_by(F.when(is_price, F.col("new_price")), price_key).alias("current_price"),
@@ -148,7 +118,6 @@ def run_advert_state(
     out_root: str,
     max_files_per_trigger: int | None = None,
     compact: bool = True,
-    dedupe_horizon: str | None = None,
 ) -> DataFrame:
     """Stream the feed into the advert state under ``out_root`` until all
     available files are processed; return the current state.
@@ -166,7 +135,7 @@ def run_advert_state(
         publish_tables({"state": rows}, tables, ADVERT_CHANGELOG, version=_batch_version(batch_id))
 
     query = (
-        advert_partials(feed_stream(spark, feed_path, max_files_per_trigger, dedupe_horizon))
+        advert_partials(feed_stream(spark, feed_path, max_files_per_trigger))
         .writeStream.outputMode("update")
         .foreachBatch(append)
         .option("checkpointLocation", f"{out_root.rstrip('/')}/checkpoint")
@@ -228,110 +197,19 @@ def compact_advert_state(spark: SparkSession, out_root: str) -> None:
 
 # Removal counts -----------------------------------------------------------------
 
-# Wall-clock moments travel through the per-advert state as ISO strings:
-# they sort like the moments and carry no time zone.
-MOMENT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
-REMOVAL_CHANGE_SCHEMA = "advert_id long, old_at string, new_at string"
-
-
-def _earliest_removal(key, batches, state):
-    """Per advert: keep the earliest removal moment seen so far and emit the
-    old and new moment whenever a (possibly late) event moves it earlier."""
-    import pandas as pd
-
-    old = state.get[0] if state.exists else None
-    new = old
-    for pdf in batches:
-        earliest = pdf["at"].min()
-        if new is None or earliest < new:
-            new = earliest
-    if new != old:
-        state.update((new,))
-        yield pd.DataFrame({"advert_id": [key[0]], "old_at": [old], "new_at": [new]})
-
-
-def removal_changes(events: DataFrame) -> DataFrame:
-    """Streaming: per advert, (old, new) earliest removal whenever it moves.
-
-    Spark's built-in streaming aggregations emit only the new value; the
-    month counts also need the old one, so the per-advert state is kept with
-    ``applyInPandasWithState`` (state in the state store, one small pandas
-    call per advert and batch)."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    removals = events.where(F.col("kind") == REMOVED).select(
-        "advert_id", F.date_format("changed_at", MOMENT_FORMAT).alias("at")
-    )
-    return removals.groupBy("advert_id").applyInPandasWithState(
-        _earliest_removal, REMOVAL_CHANGE_SCHEMA, "at string", "Update", GroupStateTimeout.NoTimeout
-    )
-
-
-def month_deltas(changes: DataFrame) -> DataFrame:
-    """+1 for the month of each new earliest removal, -1 for the month it
-    left; summed per year and month."""
-    moments = changes.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("new_at").alias("at"), F.lit(1).alias("delta")),
-                F.struct(F.col("old_at").alias("at"), F.lit(-1).alias("delta")),
-            )
-        ).alias("d")
-    ).where(F.col("d.at").isNotNull())
-    at = F.col("d.at").cast("timestamp_ntz")
-    return moments.groupBy(F.year(at).alias("year"), F.month(at).alias("month")).agg(
-        F.sum("d.delta").cast("long").alias("delta")
-    )
-
-
-def apply_month_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Monthly counts plus deltas; months that reach zero are dropped."""
-    if previous is None:
-        counts = deltas.select("year", "month", F.col("delta").alias("removed"))
-    else:
-        both = previous.select("year", "month", F.col("removed").alias("delta")).unionByName(deltas)
-        counts = both.groupBy("year", "month").agg(F.sum("delta").cast("long").alias("removed"))
-    return counts.where(F.col("removed") > 0)
-
 
 def run_removal_counts(
-    spark: SparkSession,
-    feed_path: str,
-    out_root: str,
-    max_files_per_trigger: int | None = None,
-    dedupe_horizon: str | None = None,
+    spark: SparkSession, feed_path: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the feed into removals per calendar month (each advert once, at
-    its earliest removal); return the current monthly counts.
-
-    Each batch's changes become month deltas merged into the small monthly
-    table, so a batch costs in proportion to the batch."""
-    tables = f"{out_root.rstrip('/')}/tables"
+    """Stream the feed into the advert state under ``out_root`` and count
+    removals per calendar month from it: each advert once, at its earliest
+    removal, however late that event arrived."""
+    return removals_by_month(run_advert_state(spark, feed_path, out_root, max_files_per_trigger))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if _already_merged(spark, tables, REMOVAL_STATE, batch_id):
-            _drain(batch)
-            return
-        months = apply_month_deltas(_previous(spark, tables, REMOVAL_STATE, table="months"), month_deltas(batch))
-        publish_tables({"months": months}, tables, REMOVAL_STATE, version=_batch_version(batch_id))
 
-    query = (
-        removal_changes(feed_stream(spark, feed_path, max_files_per_trigger, dedupe_horizon))
-        .writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", f"{out_root.rstrip('/')}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+def removals_by_month(state: DataFrame) -> DataFrame:
+    """Adverts of the state table by the month of their earliest removal."""
+    removed = state.where(F.col("removed_at").isNotNull())
+    return removed.groupBy(F.year("removed_at").alias("year"), F.month("removed_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("removed")
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return current_removal_counts(spark, out_root)
-
-
-def current_removal_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    tables = f"{out_root.rstrip('/')}/tables"
-    if not published_versions(spark, tables, REMOVAL_STATE):
-        return spark.createDataFrame([], "year int, month int, removed bigint")
-    return read_published(spark, tables, REMOVAL_STATE, table="months").select("year", "month", "removed")

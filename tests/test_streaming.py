@@ -6,6 +6,7 @@ days after they happened) cross batch boundaries."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ import pytest
 from compare import diff_rows, duckdb_rows
 
 from estatelens.plans.duckdb_sql import reference_sql
+from estatelens.sources.raw import ADVERT_CHANGES_SCHEMA
 from estatelens.streaming import feed_state
 
 CHUNKS = 6
@@ -73,33 +75,16 @@ def test_replayed_batch_is_merged_once(spark, odd, scratch, name):
     assert not diff_rows([tuple(r) for r in again.collect()], _expected(odd, name))
 
 
-@pytest.mark.parametrize("name", sorted(RUNNERS))
-def test_bounded_dedupe_state_gives_the_same_answer(spark, odd, scratch, name):
-    # Arrival-ordered files: every repeated delivery is within the horizon of
-    # its first copy, so the bounded dedupe must give the exact answer.
+def test_very_late_first_delivery_and_unknown_event_types_count(spark, scratch):
+    # Made-up events: the removal of advert 1 arrives years late, advert 2 has only an event of another type.
     feed = os.path.join(scratch, "feed")
-    _write_chunks(odd, feed, range(CHUNKS))
-    out = RUNNERS[name](spark, feed, os.path.join(scratch, "out"), max_files_per_trigger=1, dedupe_horizon="30 days")
-    assert not diff_rows([tuple(r) for r in out.collect()], _expected(odd, name))
-
-
-def test_dedupe_horizon_evicts_old_ids(spark, odd, scratch):
-    feed = os.path.join(scratch, "feed")
-    _write_chunks(odd, feed, range(CHUNKS))
-    distinct_ids = pq.read_table(os.path.join(odd, "advert_changes.parquet"), columns=["change_id"])
-    n_ids = len(set(distinct_ids.column(0).to_pylist()))
-
-    def held_ids(horizon):
-        query = (
-            feed_state.feed_stream(spark, feed, max_files_per_trigger=1, dedupe_horizon=horizon)
-            .writeStream.format("noop")
-            .option("checkpointLocation", os.path.join(scratch, f"checkpoint-{horizon or 'all'}"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-        last = [p for p in query.recentProgress if p["stateOperators"]][-1]
-        return last["stateOperators"][0]["numRowsTotal"]
-
-    assert held_ids(None) == n_ids
-    assert held_ids("1 day") < n_ids
+    os.makedirs(feed)
+    day = lambda year: dt.datetime(year, 3, 5)
+    events = [
+        [(1, 1, "price", day(2019), day(2019), 5.0)], [(2, 1, "removed", day(2018), day(2018), None)], [(3, 2, "promoted", day(2017), day(2019), None)],
+    ]
+    for k, rows in enumerate(events):
+        spark.createDataFrame(rows, ADVERT_CHANGES_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+    state = {r.advert_id: r for r in feed_state.run_advert_state(spark, feed, os.path.join(scratch, "out"), max_files_per_trigger=1).collect()}
+    assert state[1].removed_at == day(2018) and state[1].current_price == 5.0 and state[1].last_changed_at == day(2019)
+    assert state[2].last_changed_at == day(2017) and state[2].removed_at is None

@@ -20,12 +20,18 @@ def test_market_entry_summary_agrees_with_its_parts(spark, sf001):
     for r in rows:
         by_topic.setdefault(r["topic"], []).append(r)
 
-    fastest = {(r["choice"], r["value"]) for r in by_topic["fastest_segment"]}
+    fastest = {(r["choice"], r["value"]) for r in by_topic["fastest_segment"] if r["metric"] == "share"}
     expected = {
         (f"{r['region_group']} {r['bucket']}", r["share"])
         for r in jobs.extreme_segments(spark, sf001).collect() if r["end"] == "fastest"
     }
     assert fastest == expected
+    report = {f"{r.region_group} {r.bucket}": r for r in jobs.time_on_market_report(spark, sf001).collect()}
+    for r in by_topic["fastest_segment"]:
+        if r["metric"] != "share":
+            assert r["value"] == pytest.approx(float(report[r["choice"]][r["metric"]]))
+    spread = {(r["metric"], m): r[m] for r in jobs.month_metric_spread(spark, sf001).collect() for m in ("spread", "ratio")}
+    assert {(r["choice"], r["metric"]): r["value"] for r in by_topic["season_matters"]} == pytest.approx(spread)
 
     ratios = {r["metric"]: r["value"] for r in by_topic["hub_vs_periphery"]}
     assert ratios == pytest.approx(jobs.region_ratio(spark, sf001).first().asDict())
