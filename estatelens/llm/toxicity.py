@@ -32,58 +32,68 @@ class Patterns:
     def __init__(self) -> None:
         self.words, self.hashes = WordNumbers(), np.zeros(0, np.uint64)
 
-    def of(self, texts: list[str]) -> list[np.ndarray]:
-        """The distinct patterns of each text, as places among the weights; place 0 is in every text."""
+    def of(self, texts: list[str], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct patterns of each text, as the text's number and the
+        pattern's place among the weights, in order. Only places where ``wanted``
+        holds are listed."""
         if len(self.words) > WORDS_KEPT:
             self.__init__()
         rows = [self.words.numbers(t.lower().split()) for t in texts]
         new, self.words.new = self.words.new, []
         fresh = [xxhash.xxh64_intdigest(w.strip(".,;:!?\"'()[]*").encode("utf-8", "surrogatepass")) for w in new]
         self.hashes = np.concatenate([self.hashes, np.array(fresh, np.uint64)])
-        return [self.places(self.hashes[row]) for row in rows]
+        text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+        keys = []
+        for reach, hashes in self.hashed(self.hashes[np.concatenate(rows)]):
+            place = (hashes * MIX[0] >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
+            first = text[:len(place)]
+            found = wanted[place] & (first == text[reach:])  # patterns end with their text
+            keys.append(first[found] << WEIGHT_BITS | place[found])
+        keys = np.sort(np.concatenate(keys))
+        keys = keys[np.diff(keys, prepend=-1) > 0]
+        return keys >> WEIGHT_BITS, keys & (1 << WEIGHT_BITS) - 1
 
     @staticmethod
-    def places(words: np.ndarray) -> np.ndarray:
+    def hashed(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """How many words each kind of pattern reaches ahead, and the patterns from each word on."""
         one, two, three = MIX
         pairs = words[:-1] * one ^ words[1:] * two
-        triples = pairs[:-1] * one ^ words[2:] * three
-        skips = words[:-2] * two ^ words[2:] * one
-        found = np.concatenate([words, pairs, triples, skips]) * one >> np.uint64(64 - WEIGHT_BITS)
-        present = np.zeros(1 << WEIGHT_BITS, bool) if len(found) > 1 << 16 else None
-        if present is None:
-            return np.unique(np.append(found, 0).astype(np.int64))
-        present[found] = present[0] = True
-        return np.flatnonzero(present)
+        yield 0, words
+        yield 1, pairs
+        yield 2, pairs[:-1] * one ^ words[2:] * three
+        yield 2, words[:-2] * two ^ words[2:] * one
 
 
 def fit_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fit on the labelled texts of one task; send the weights that aren't zero."""
-    patterns, rows, labels = Patterns(), [], []
+    patterns, places, sizes, labels = Patterns(), [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], []
+    everything = np.arange(1 << WEIGHT_BITS) > 0  # place 0 is for the constant
     for batch in slices(batches):
-        rows += [p.astype(np.int32) for p in patterns.of(batch.column("text").to_pylist())]
+        text, place = patterns.of(batch.column("text").to_pylist(), everything)
+        places.append(place.astype(np.int32)), sizes.append(np.bincount(text, minlength=batch.num_rows))
         labels += batch.column("toxic").to_pylist()
-    found_in = np.zeros(1 << WEIGHT_BITS, np.int32)
-    for row in rows:
-        found_in[row] += 1
-    found_in[0] = LEAST_DOCUMENTS
-    rows = [row[found_in[row] >= LEAST_DOCUMENTS] for row in rows]
-    z, n = np.zeros(1 << WEIGHT_BITS), np.zeros(1 << WEIGHT_BITS)
-
-    def weights(at: np.ndarray | slice) -> np.ndarray:
-        free = np.abs(z[at]) > L1
-        return np.where(free, (np.sign(z[at]) * L1 - z[at]) / ((BETA + np.sqrt(n[at])) / ALPHA + L2), 0.0)
-
+    place, text = np.concatenate(places), np.repeat(np.arange(len(labels)), np.concatenate(sizes))
+    often = np.bincount(place, minlength=1 << WEIGHT_BITS) >= LEAST_DOCUMENTS
+    often[0] = True
+    learned = np.flatnonzero(often)
+    kept = often[place]
+    # Weights are numbered without gaps, so that they stay in the processor's cache.
+    rows = np.split((np.cumsum(often) - 1)[place[kept]], np.cumsum(np.bincount(text[kept], minlength=len(labels)))[:-1])
+    rows = [np.append(0, row) for row in rows]
+    # Per weight: FTRL's shifted sum of slopes, the root of the sum of their squares, and the weight these give.
+    z, root, weights = np.zeros((3, len(learned)))
     order = np.random.default_rng(5)
     for _ in range(EPOCHS):
-        for i in order.permutation(len(rows)):
+        for i in order.permutation(len(labels)):
             at = rows[i]
-            w = weights(at)
-            slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
-            z[at] += slope - (np.sqrt(n[at] + slope**2) - np.sqrt(n[at])) / ALPHA * w
-            n[at] += slope**2
-    final = weights(slice(None))
-    used = np.flatnonzero(final)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(final[used])], ["place", "weight"])
+            w, before = weights[at], root[at]
+            slope = 1 / (1 + np.exp(-min(max(w.sum(), -35), 35))) - labels[i]
+            after = np.sqrt(before * before + slope * slope)
+            shifted = z[at] + slope - (after - before) / ALPHA * w
+            z[at], root[at] = shifted, after
+            weights[at] = (np.clip(shifted, -L1, L1) - shifted) / ((BETA + after) / ALPHA + L2)
+    used = np.flatnonzero(weights)
+    yield pa.RecordBatch.from_arrays([pa.array(learned[used]), pa.array(weights[used])], ["place", "weight"])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
@@ -116,8 +126,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Da
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, patterns = np.zeros(1 << WEIGHT_BITS), Patterns()
         weights[model.value[0]] = model.value[1]
+        constant, used = weights[0], weights != 0
+        used[0] = False
         for batch in slices(batches):
-            sums = np.array([weights[at].sum() for at in patterns.of(batch.column("text").to_pylist())])
+            text, place = patterns.of(batch.column("text").to_pylist(), used)
+            sums = constant + np.bincount(text, weights[place], batch.num_rows)
             scores = 1 / (1 + np.exp(-np.clip(sums, -35, 35))) if len(model.value[0]) else np.zeros(len(sums))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"]
