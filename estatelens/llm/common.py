@@ -12,6 +12,8 @@ from estatelens.session import run_dir
 
 #: Words are runs of anything but these ASCII white-space characters; ``bytes.split()`` splits at the same ones.
 WORD = r"[^\x20\x09-\x0D]+"
+#: The setting that, once it has a value, sizes file splits instead of the number of cores.
+SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -24,7 +26,12 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
 
     The number comes from the file split and the place in it, so separate
     scans of one table in one session agree, and so does a repeated task.
+    Spark sizes the splits by the number of cores, which changes as executors
+    come and go; the session therefore keeps the number it has at the first call.
     """
+    conf = df.sparkSession.conf
+    if not conf.get(SPLITS, None):
+        conf.set(SPLITS, str(df.sparkSession.sparkContext.defaultParallelism))
     return df.withColumn(name, F.monotonically_increasing_id())
 
 

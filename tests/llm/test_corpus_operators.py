@@ -69,6 +69,16 @@ def test_quotient_filters_merge_without_loss():
     assert (merged.fingerprints() == distinct).all() and (merged.counts == counts).all()
 
 
+def test_row_numbers_stay_when_the_number_of_cores_changes(spark, docs):
+    numbered = lambda: sorted((r.row_id_, str(r.doc_id)) for r in with_row_id(docs, "row_id_").select("row_id_", "doc_id").collect())
+    before, cores = numbered(), "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set(cores, "1")
+    try:
+        assert numbered() == before
+    finally:
+        spark.conf.unset(cores)
+
+
 def test_exact_duplicates(docs, no_docs):
     groups: dict[str, list] = {}
     for doc_id, text, *_ in odd_texts():
