@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import clean_place_name, safe_ratio
 from estatelens.operators.derive import price_per_m2
+from estatelens.session import materialize
 
 ADVERT_REASONS = ("repeated_row", "null_published", "negative_exposure", "bad_price", "bad_area", "no_place")
 
 FLAT_CHECKS = ("zero_area", "floor_above_total", "ceiling_over_10m", "parts_exceed_total", "no_place", "rooms_over_7")
 
 
-def _per_advert(adverts: DataFrame, flats: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per advert_id with its number of raw copies and its flat's
-    area and place. Copies are exact, so ``any_value`` loses nothing; the
-    aggregate is partial, so hot copy groups collapse before the shuffle."""
-    keep = [c for c in columns if c != "advert_id"]
+def checked_adverts(adverts: DataFrame, flats: DataFrame) -> DataFrame:
+    """One row per advert_id with what the checks need: its number of raw
+    copies, the checked columns, and its flat's area and place. Copies are
+    exact, so ``any_value`` loses nothing; the aggregate is partial, so hot copy
+    groups collapse before the shuffle, and descriptions are not read."""
+    columns = ["flat_id", "published_at", "exposure_days", "last_price"]
     per_advert = adverts.groupBy("advert_id").agg(
-        F.count(F.lit(1)).alias("copies"), *[F.any_value(c).alias(c) for c in keep]
+        F.count(F.lit(1)).alias("copies"), *[F.any_value(c).alias(c) for c in columns]
     )
     flat_part = flats.select(
         "flat_id", F.col("total_area").alias("flat_total_area"), F.col("place_id").alias("flat_place_id")
@@ -43,30 +45,35 @@ def _reason_flags() -> dict[str, Column]:
     }
 
 
-def advert_issues(adverts: DataFrame, flats: DataFrame) -> DataFrame:
+def advert_issues(adverts: DataFrame, checked: DataFrame) -> DataFrame:
     """Quarantine rows: one per distinct advert and reason it meets, with the
     advert's raw columns; ``rows`` is the number of raw rows concerned (the
-    extra copies for ``repeated_row``, otherwise 1)."""
-    per_advert = _per_advert(adverts, flats, adverts.columns)
-    flags = _reason_flags()
+    extra copies for ``repeated_row``, otherwise 1).
+
+    ``checked`` is the written result of :func:`checked_adverts`. The whole rows
+    are fetched for adverts with a fault only. They are written before repeats
+    are removed: so the join can be split where one advert has very many copies,
+    and the copies collapse within each part."""
+    issue = lambda name, rows: F.struct(F.lit(name).alias("reason"), rows.cast("long").alias("rows"))
     tagged = F.filter(
         F.array(
-            F.when(F.col("copies") > 1, F.struct(F.lit("repeated_row").alias("reason"), (F.col("copies") - 1).alias("rows"))),
-            *[F.when(cond, F.struct(F.lit(name).alias("reason"), F.lit(1).cast("long").alias("rows")))
-              for name, cond in flags.items()],
+            F.when(F.col("copies") > 1, issue("repeated_row", F.col("copies") - 1)),
+            *[F.when(cond, issue(name, F.lit(1))) for name, cond in _reason_flags().items()],
         ),
         lambda r: r.isNotNull(),
     )
-    return per_advert.select(F.explode(tagged).alias("issue"), *adverts.columns).select(
+    faults = checked.select(F.col("advert_id").alias("faulty_id"), tagged.alias("issues")).where(F.size("issues") > 0)
+    faulty = materialize(adverts.join(faults, F.col("advert_id").eqNullSafe(F.col("faulty_id"))))
+    return faulty.dropDuplicates(["advert_id"]).select(F.explode("issues").alias("issue"), *adverts.columns).select(
         "issue.reason", "issue.rows", *adverts.columns
     )
 
 
-def listing_quality_report(adverts: DataFrame, flats: DataFrame) -> DataFrame:
-    """All six reasons with their row count and share of distinct adverts."""
-    per_advert = _per_advert(adverts, flats, ["advert_id", "flat_id", "published_at", "exposure_days", "last_price"])
+def listing_quality_report(checked: DataFrame) -> DataFrame:
+    """All six reasons with their row count and share of distinct adverts,
+    from the result of :func:`checked_adverts`."""
     flags = _reason_flags()
-    totals = per_advert.agg(
+    totals = checked.agg(
         F.count(F.lit(1)).alias("distinct_adverts"),
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("repeated_row"),
         *[F.count_if(cond).alias(name) for name, cond in flags.items()],

@@ -25,6 +25,7 @@ from estatelens.sources.listings import (
     LISTING_COLUMNS,
     listing_dates,
     load_listings,
+    oversized_flats,
     rejected_adverts,
 )
 from estatelens.sources.raw import RawTables
@@ -80,11 +81,12 @@ def _shortlist(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def ingest_listings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Clean the raw exports into the listings table, quarantine the rejected
-    adverts with their reason, publish both, and return the listings read
-    back from the written table."""
+    adverts and the flats with an impossible area with their reason, publish
+    all, and return the listings read back from the written table."""
     out_root = out_root or run_dir(spark, "ingest")
     raw = _raw(spark, data_dir)
     publish_table(rejected_adverts(raw.adverts), out_root, "listing_rejects")
+    publish_table(oversized_flats(raw.flats), out_root, "flat_rejects")
     listings = _listings(spark, data_dir).sortWithinPartitions("published_date")
     written, _ = publish_table(listings, out_root, "listings")
     return written.select(*LISTING_COLUMNS)
@@ -95,9 +97,9 @@ def listing_quality_report(spark: SparkSession, data_dir: str, out_root: str | N
     reason; the flagged adverts are written to a quarantine table first."""
     out_root = out_root or run_dir(spark, "quality")
     raw = _raw(spark, data_dir)
-    issues = quality.advert_issues(raw.adverts, raw.flats)
-    publish_table(issues, out_root, "advert_issues")
-    return quality.listing_quality_report(raw.adverts, raw.flats)
+    checked = materialize(quality.checked_adverts(raw.adverts, raw.flats))
+    publish_table(quality.advert_issues(raw.adverts, checked), out_root, "advert_issues")
+    return quality.listing_quality_report(checked)
 
 
 def flat_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

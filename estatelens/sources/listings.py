@@ -17,8 +17,8 @@ Scale notes. Repeated deliveries collapse with ``dropDuplicates`` on
 shuffle, so even a very hot group of copies reaches the exchange as one row
 per input partition. The flats join is a sort-merge join on ``flat_id``
 (adaptive execution splits skewed partitions); places and their kinds are
-fixed reference tables that Catalyst broadcasts because their scanned size
-is far below the broadcast threshold.
+fixed reference tables that are joined one after the other, so that Catalyst
+sees the small size of each and broadcasts it.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ LISTING_COLUMNS = [f.name for f in LISTING_SCHEMA.fields]
 REJECT_NULL_PUBLISHED = "null_published"
 REJECT_NEGATIVE_EXPOSURE = "negative_exposure"
 OVERSIZED_PRICE = "oversized_price"
+OVERSIZED_AREA = "oversized_area"
 
 
 def positive_decimal(c, precision: int, scale: int):
@@ -114,19 +115,13 @@ def accepted_adverts(
     )
 
 
-def place_directory(places: DataFrame, place_kinds: DataFrame, hub_place_id: int = HUB_PLACE_ID) -> DataFrame:
-    """One row per place id: cleaned settlement name, kind and region group."""
-    kinds = place_kinds.select("kind_id", F.col("kind_name").alias("settlement_kind"))
-    return (
-        places.join(kinds, "kind_id", "left")
-        .select(
-            "place_id",
-            clean_place_name("place_name").alias("settlement"),
-            "settlement_kind",
-            F.when(F.col("place_id") == hub_place_id, F.lit("hub"))
-            .otherwise(F.lit("periphery"))
-            .alias("region_group"),
-        )
+def place_directory(places: DataFrame, hub_place_id: int = HUB_PLACE_ID) -> DataFrame:
+    """One row per place id: cleaned settlement name, kind id and region group."""
+    return places.select(
+        "place_id",
+        "kind_id",
+        clean_place_name("place_name").alias("settlement"),
+        F.when(F.col("place_id") == hub_place_id, F.lit("hub")).otherwise(F.lit("periphery")).alias("region_group"),
     )
 
 
@@ -159,7 +154,8 @@ def clean_listings(
     )
     joined = (
         listings.join(flat_part, "flat_id", "left")
-        .join(place_directory(places, place_kinds, hub_place_id), "place_id", "left")
+        .join(place_directory(places, hub_place_id), "place_id", "left")
+        .join(place_kinds.select("kind_id", F.col("kind_name").alias("settlement_kind")), "kind_id", "left")
     )
     extras = [c for c in (*advert_columns, *flat_columns) if c not in LISTING_COLUMNS]
     return joined.select(*LISTING_COLUMNS, *extras)
@@ -216,3 +212,10 @@ def rejected_adverts(adverts: DataFrame) -> DataFrame:
         distinct_adverts(adverts.where(~is_accepted() | oversized))
         .select(F.explode(reasons).alias("reason"), *adverts.columns)
     )
+
+
+def oversized_flats(flats: DataFrame) -> DataFrame:
+    """Quarantine: flats whose area the listings table leaves out because its
+    column can't hold it, with their raw columns."""
+    oversized = (F.col("total_area") > 0) & positive_decimal("total_area", 8, 2).isNull()
+    return flats.where(oversized).select(F.lit(OVERSIZED_AREA).alias("reason"), *flats.columns)

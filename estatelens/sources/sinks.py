@@ -38,19 +38,25 @@ def _new_version(prefix: str | None = None) -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def published_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+def published_versions(
+    spark: SparkSession, root: str, name: str, prefix: str = "", after: str = "", newest: bool = False
+) -> list[str]:
     """Version folders of a table that carry the publish marker, oldest first
-    (version names sort in publication order)."""
+    (version names sort in publication order). Only names that start with
+    ``prefix`` and sort behind ``after`` are looked into, and with ``newest``
+    only the last published one is returned, so the work does not grow with
+    the versions a table has gathered beyond one listing of their names."""
     fs, table = _hadoop_path(spark, f"{root.rstrip('/')}/{name}")
     if not fs.exists(table):
         return []
+    folders = {s.getPath().getName(): s.getPath() for s in fs.listStatus(table) if s.isDirectory()}
     versions = []
-    for status in fs.listStatus(table):
-        if status.isDirectory():
-            folder = status.getPath()
-            if fs.exists(folder.suffix(f"/{PUBLISHED_MARKER}")):
-                versions.append(folder.toString())
-    return sorted(versions)
+    for version in sorted((v for v in folders if v.startswith(prefix) and v > after), reverse=True):
+        if fs.exists(folders[version].suffix(f"/{PUBLISHED_MARKER}")):
+            versions.append(folders[version].toString())
+            if newest:
+                break
+    return versions[::-1]
 
 
 # Text formats carry a header so a dashboard tool can read column names.
@@ -67,7 +73,7 @@ def read_published(
 ) -> DataFrame:
     """The current version of a published table (or of one of its
     sub-tables). Text formats are read with ``schema`` when given."""
-    versions = published_versions(spark, root, name)
+    versions = published_versions(spark, root, name, newest=True)
     if not versions:
         raise FileNotFoundError(f"no published version of {name} under {root}")
     reader = spark.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))

@@ -29,8 +29,8 @@ Scale notes: the dedupe and aggregation state lives in the RocksDB state
 store provider (set by :func:`estatelens.session.build_session`) on local
 disk, checkpointed to the shared folder. Both jobs' batch cost grows with
 the batch, not with the state. The per-advert state grows with the number
-of adverts; the dedupe state grows with the feed unless ``dedupe_horizon``
-bounds it (see :func:`feed_stream`).
+of adverts and the dedupe state with the feed, because a repeated delivery
+may come at any time.
 """
 
 from __future__ import annotations
@@ -81,8 +81,7 @@ def _batch_version(batch_id: int) -> str:
 
 
 def _already_merged(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
-    prefix = _batch_version(batch_id)
-    return any(v.rstrip("/").rsplit("/", 1)[-1].startswith(prefix) for v in published_versions(spark, root, name))
+    return bool(published_versions(spark, root, name, prefix=f"{_batch_version(batch_id)}-"))
 
 
 def _drain(batch: DataFrame) -> None:
@@ -154,10 +153,10 @@ def _advert_state_rows(spark: SparkSession, out_root: str) -> tuple[DataFrame |
     """Latest snapshot plus the changelog versions after it, and the last
     batch id they cover."""
     tables = f"{out_root.rstrip('/')}/tables"
-    snapshots = published_versions(spark, tables, ADVERT_SNAPSHOT)
+    snapshots = published_versions(spark, tables, ADVERT_SNAPSHOT, newest=True)
     covered = _batch_of(snapshots[-1]) if snapshots else -1
     paths = [f"{snapshots[-1]}/state"] if snapshots else []
-    changes = [v for v in published_versions(spark, tables, ADVERT_CHANGELOG) if _batch_of(v) > covered]
+    changes = published_versions(spark, tables, ADVERT_CHANGELOG, after=_batch_version(covered + 1))
     paths += [f"{v}/state" for v in changes]
     last = max([covered] + [_batch_of(v) for v in changes])
     if not paths:
@@ -186,7 +185,7 @@ def compact_advert_state(spark: SparkSession, out_root: str) -> None:
     if rows is None:
         return
     tables = f"{out_root.rstrip('/')}/tables"
-    snapshots = published_versions(spark, tables, ADVERT_SNAPSHOT)
+    snapshots = published_versions(spark, tables, ADVERT_SNAPSHOT, newest=True)
     if snapshots and _batch_of(snapshots[-1]) >= last:
         return
     carried = [c for c in rows.columns if c not in ("advert_id", "batch_id")]

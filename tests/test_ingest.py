@@ -7,6 +7,7 @@ from compare import duckdb_rows
 from pyspark.sql import functions as F
 
 from estatelens.plans import jobs
+from estatelens.sources.listings import oversized_flats
 from estatelens.sources.sinks import read_published
 
 
@@ -29,3 +30,10 @@ def test_quality_quarantine_agrees_with_report(spark, odd, scratch):
     written = {r["reason"]: r["rows"] for r in issues.groupBy("reason").agg(F.sum("rows").alias("rows")).collect()}
     assert {k: v for k, v in report.items() if v} == written
     assert report["repeated_row"] > 0
+    assert issues.select("reason", "advert_id").distinct().count() == issues.count()
+    assert issues.where("description is not null").count() > 0
+
+
+def test_an_area_too_large_for_its_column_is_quarantined(spark):
+    flats = spark.createDataFrame([(1, 50.0), (2, 1e9), (3, None), (4, -1.0)], "flat_id long, total_area double")
+    assert [tuple(r) for r in oversized_flats(flats).collect()] == [("oversized_area", 2, 1e9)]

@@ -17,7 +17,11 @@ def test_publish_and_replace(spark, scratch):
     back, n2 = publish_table(second, scratch, "t")
     assert n2 == 3 and back.count() == 3
     assert sorted(r["x"] for r in read_published(spark, scratch, "t").collect()) == [5, 6, 7]
-    assert len(published_versions(spark, scratch, "t")) == 2
+    versions = published_versions(spark, scratch, "t")
+    assert len(versions) == 2
+    first_name = versions[0].rsplit("/", 1)[-1]
+    assert published_versions(spark, scratch, "t", newest=True) == published_versions(spark, scratch, "t", after=first_name) == versions[1:]
+    assert published_versions(spark, scratch, "t", prefix=first_name[:21]) == versions[:1]
 
 
 def test_unmarked_version_is_invisible(spark, scratch):
