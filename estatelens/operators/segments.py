@@ -20,7 +20,7 @@ from estatelens.operators.aggregates import (
     mean_price_per_m2,
     removed_count,
 )
-from estatelens.operators.derive import DEFAULT_EDGES, with_exposure_bucket
+from estatelens.operators.derive import DEFAULT_EDGES, filter_removed, with_exposure_bucket
 
 SEGMENT_KEYS = ["region_group", "bucket_order", "bucket"]
 
@@ -163,7 +163,7 @@ def region_ratio(summary: DataFrame, hub: str = "hub", periphery: str = "periphe
 def layout_demand(listings: DataFrame) -> DataFrame:
     """Removed listings per region group, rooms and balconies (a null balcony
     count is its own group), ranked within the region group."""
-    removed = listings.where(F.col("region_group").isNotNull() & F.col("exposure_days").isNotNull())
+    removed = filter_removed(listings).where(F.col("region_group").isNotNull())
     counts = removed.groupBy("region_group", "rooms", "balconies").agg(count_rows().alias("removed"))
     in_group = Window.partitionBy("region_group")
     return counts.select(

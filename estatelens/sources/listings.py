@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions import clean_place_name
+from estatelens.operators.derive import with_region_group
 
 HUB_PLACE_ID = 1
 
@@ -117,11 +118,8 @@ def accepted_adverts(
 
 def place_directory(places: DataFrame, hub_place_id: int = HUB_PLACE_ID) -> DataFrame:
     """One row per place id: cleaned settlement name, kind id and region group."""
-    return places.select(
-        "place_id",
-        "kind_id",
-        clean_place_name("place_name").alias("settlement"),
-        F.when(F.col("place_id") == hub_place_id, F.lit("hub")).otherwise(F.lit("periphery")).alias("region_group"),
+    return with_region_group(places, hub_place_id=hub_place_id).select(
+        "place_id", "kind_id", clean_place_name("place_name").alias("settlement"), "region_group"
     )
 
 

@@ -3,7 +3,10 @@ write agrees with what they report."""
 
 from __future__ import annotations
 
-from compare import duckdb_rows
+import tempfile
+
+import pytest
+from compare import diff_rows, duckdb_rows
 from pyspark.sql import functions as F
 
 from estatelens.plans import jobs
@@ -11,6 +14,11 @@ from estatelens.sources.listings import oversized_flats
 from estatelens.sources.sinks import read_published
 
 
+@pytest.fixture(scope="module")
+def written(spark, odd):
+    return jobs.ingest_listings(spark, odd, out_root=tempfile.mkdtemp(prefix="estatelens-run-"))
+
+
 def test_ingest_publishes_listings_and_rejects(spark, odd, scratch):
     listings = jobs.ingest_listings(spark, odd, out_root=scratch)
     assert read_published(spark, scratch, "listings").count() == listings.count()
@@ -24,6 +32,15 @@ def test_ingest_publishes_listings_and_rejects(spark, odd, scratch):
     assert listings.join(rejects.select(F.col("advert_id").alias("listing_id")), "listing_id", "left_semi").count() == 0
 
 
+@pytest.mark.parametrize("name", ["time_on_market_report", "seasonality_report", "settlement_report", "market_entry_summary"])
+def test_reports_read_the_written_listings(spark, odd, written, name):
+    report = getattr(jobs, name)
+    got = report(spark, odd, listings=written)
+    assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in report(spark, odd).collect()])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "flats.parquet" not in plan and "adverts.parquet" not in plan and "flat_id" not in plan
+
+
 def test_quality_quarantine_agrees_with_report(spark, odd, scratch):
     report = {r["reason"]: r["rows"] for r in jobs.listing_quality_report(spark, odd, out_root=scratch).collect()}
     issues = read_published(spark, scratch, "advert_issues")

@@ -39,3 +39,20 @@ def test_task_reports_scan_adverts_once_with_pruned_columns(spark, sf0001, name)
 def test_date_only_jobs_skip_the_flats_join(spark, sf0001):
     plan = _plan(jobs.monthly_publications(spark, sf0001))
     assert "flats.parquet" not in plan
+
+
+@pytest.mark.parametrize("name", ["price_band_time_on_market", "price_per_m2_outliers", "yearly_market_summary", "monthly_trend"])
+def test_large_groups_stay_spread_over_tasks(spark, sf0001, name):
+    """With no join broadcast by size, rows are dealt out by a group's key only once they are aggregated."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        lines = _plan(getattr(jobs, name)(spark, sf0001)).splitlines()
+    finally:
+        spark.conf.set(limit, before)
+    groups = ("region_group#", "settlement#", "group_key#", "year#", "month#", "band#")
+    dealt = [i for i, line in enumerate(lines) if any(f"hashpartitioning({g}" in line for g in groups)]
+    assert dealt
+    for i in dealt:
+        assert "Aggregate(" in lines[i + 1], "\n".join(lines[i:i + 3])
