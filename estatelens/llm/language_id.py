@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.llm.common import slices, stored, whole_text, with_row_id, without_rows
 from estatelens.llm.words import WORDS_KEPT, WordNumbers
 
-#: Runs of letters; a longer run is read in parts.
-LETTERS = re.compile(r"[^\W\d_]{1,16}")
+#: Runs of letters, which signs such as "²" or "Ⅷ" are not; a longer run is read in parts.
+LETTERS = regex.compile(r"\p{L}{1,16}")
 #: Pieces of up to so many bytes are used, which a 64-bit number can hold.
 PIECE_BYTES = 6
 #: Factor per byte that keeps a word's probability within the range of a float.

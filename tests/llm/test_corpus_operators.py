@@ -43,7 +43,7 @@ def odd_texts() -> list[tuple]:
     rows = [(i, prose(100 + i, 5 + 7 * i), "xx", f"s{i % 3}") for i in range(12)]
     rows += [(20, near, "xx", None), (21, near + " end", "xx", "s0"), (22, near, None, "s0"), (22, near, None, "s0")]
     rows += [(30, f"{prose(3, 9)} {shared} {prose(4, 9)}", "xx", "s1"), (31, f"{prose(5, 9)} {shared}é", None, "s1")]
-    rows += [(None, None, None, None), (40, None, "xx", "s2"), (41, "", "xx", "s2"), (None, "12 34 !", "xx", "s2"), (42, " \t\n", None, "s1")]
+    rows += [(None, None, None, None), (40, None, "xx", "s2"), (41, "", "xx", "s2"), (None, "12 34 ² Ⅷ !", "xx", "s2"), (42, " \t\n", None, "s1")]
     rows += [(50, prose(6, 20_000), "xx", "s9"), (51, "x" * 3000, "xx", "s9"), (52, "x" * 3001, "xx", "s9")]
     return [(*r, "clash", "clash") for r in rows]
 
