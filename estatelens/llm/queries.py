@@ -77,7 +77,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_secrets(table(spark, data_dir, "documents")).select(
         "doc_id", *[of_kind(k).alias(f"n_{KINDS[k]}") for k in range(3)],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
-        of_kind(3).alias("n_owned"), number(lambda x: x["owners"] > 1).alias("n_copied"),
+        of_kind(3).alias("n_owned"), number(lambda x: x["copied"]).alias("n_copied"),
     )
 
 

@@ -15,9 +15,12 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: A bare credential: a long run of letters, digits and signs, which must hold a digit and letters in both cases.
 BARE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
-KINDS = ("assign", "access", "hex", "owned")
+KINDS = ("assign", "access", "hex", "owned", "copied")
 #: Offsets are summed within stretches of so many matches and then over stretches.
 STRETCH = 200
+#: A value is a copied example from so many owners on, or from so many repositories on, whoever owns them.
+#: Both lie well above the few holders that a live credential gets by being shared or quoted.
+COPIED_OWNERS, COPIED_REPOSITORIES = 10, 100
 
 
 def total(numbers: Column) -> Column:
@@ -53,20 +56,25 @@ def spans(text: Column, kind: int, pattern: str, value_group: int = 0) -> Column
     return F.when(text.rlike(pattern), made.cast("array<struct<start:int,kind:int,end:int,value:string>>")).otherwise(none)
 
 
-def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", widely: int = 2) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, owner: str = "source", repository: str = "doc_id",
+    copied_owners: int = COPIED_OWNERS, copied_repositories: int = COPIED_REPOSITORIES,
+) -> DataFrame:
     """Find secrets in every whole text.
 
-    Named values, access keys and long hexadecimal numbers are always reported.
-    Bare credentials are candidates: the hashes of all values are counted over
-    the corpus by distinct owners and repositories, and a value held by fewer
-    than ``widely`` owners is live-looking and owner-specific, while one that
-    more owners hold is a copied example. Owner-specific bare credentials that
-    don't overlap another span are added with kind ``owned``.
+    Named values, access keys, long hexadecimal numbers and bare credentials
+    that don't overlap one of these are all reported. The hashes of all values
+    are counted over the corpus by distinct owners and repositories. Equal
+    texts count once, for the least of their owners by hash, so mirroring a
+    document doesn't make its keys look like examples. A value with at least
+    ``copied_owners`` owners or ``copied_repositories`` repositories is a copied
+    example, any other is live-looking and owner-specific; bare credentials have
+    the kind ``copied`` or ``owned`` accordingly.
 
     Returns one row per row of ``docs`` (``doc_id``, ``text``, the owner and
     repository columns; a table read from storage): row_id, doc_id, and found,
     an array of start, kind (a place in ``KINDS``), end, owners, repositories,
-    by start and kind. A null text is empty; null owners count as one owner,
+    copied, by start and kind. A null text is empty; null owners count as one owner,
     null repositories of an owner as one repository. Further columns are ignored.
     """
     text = F.col("text")
@@ -81,21 +89,23 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         spans(text, 3, BARE),
         lambda x: mixed(x["value"]) & ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])),
     )
-    found = rows.withColumn("base", base).withColumn("span", F.explode_outer(F.concat("base", bare)))
+    found = rows.withColumn("content", F.xxhash64("text")).withColumn("base", base).withColumn("span", F.explode_outer(F.concat("base", bare)))
     # A row without a span keeps its own number as key, so that such rows don't gather under one.
     key = F.when(F.col("span").isNotNull(), F.xxhash64(F.col("span")["value"])).otherwise(F.col("row_id"))
     found = stored(
-        found.select("row_id", "doc_id", "owner", "repository", F.col("span").dropFields("value").alias("span"), key.alias("value")), "secret-spans"
+        found.select("row_id", "doc_id", "content", "owner", "repository", F.col("span").dropFields("value").alias("span"), key.alias("value")), "secret-spans"
     )
-    held = found.where("span is not null").groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
+    held = found.where("span is not null").groupBy("value", "content").agg(F.min(F.struct("owner", "repository")).alias("holder"))
+    held = held.select("value", "holder.*").distinct()
     held = held.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     held = stored(held.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")), "secret-owners")
-    kept = F.col("span").isNotNull() & ((F.col("span")["kind"] < 3) | (F.col("owners") < widely))
-    span = F.struct("span.start", "span.kind", "span.end", "owners", "repositories")
+    copied = (F.col("owners") >= copied_owners) | (F.col("repositories") >= copied_repositories)
+    kind = F.when((F.col("span")["kind"] == 3) & copied, 4).otherwise(F.col("span")["kind"])
+    span = F.struct("span.start", kind.alias("kind"), "span.end", "owners", "repositories", copied.alias("copied"))
     return (
         found.join(held, "value", "left")
         .groupBy("row_id")
-        .agg(F.max("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.when(kept, span))).alias("found"))
+        .agg(F.max("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.when(F.col("span").isNotNull(), span))).alias("found"))
     )
 
 

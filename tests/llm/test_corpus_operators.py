@@ -20,6 +20,7 @@ from estatelens.llm.common import with_row_id
 from estatelens.llm.components import connected_components
 from estatelens.llm.exact_dedup import CountingQuotientFilter, drop_exact_duplicates, exact_duplicates
 from estatelens.llm.language_id import drop_unidentified, identify_languages
+from estatelens.llm.queries import document_secrets
 from estatelens.llm.secret_scan import listed, scan_secrets
 from estatelens.llm.simhash import drop_near_duplicates, near_duplicates
 from estatelens.llm.source_mixing import mix_sources, mixed_documents, source_targets
@@ -257,15 +258,27 @@ def test_vector_search(spark):
 
 def test_secrets(spark, docs, no_docs, tmp_path):
     # Made-up credentials.
-    own, copied = "Zk9" + "aB3" * 8, "Qw7" + "eR5" * 8
+    own, shared = "Zk9" + "aB3" * 8, "Qw7" + "eR5" * 8
     texts = [
-        (1, 'é API_KEY = "abcdef123" token:abc, AKIA' + "A" * 16, "a"), (2, f"see {own} and {copied}", "a"), (3, f"{copied} again", "b"),
+        (1, 'é API_KEY = "abcdef123" token:abc, AKIA' + "A" * 16, "a"), (2, f"see {own} and {shared}", "a"), (3, f"{shared} again", "b"),
         (4, "0123456789abcdef" * 2, None), (5, " ".join(f"secret=value{i:03}" for i in range(450)), "c"), (6, None, "c"),
     ]
     spark.createDataFrame(texts, "doc_id long, text string, source string").write.parquet(str(tmp_path / "s"))
     rows = scan_secrets(spark.read.parquet(str(tmp_path / "s"))).select("doc_id", listed(F.col("found")).alias("spans")).collect()
     spans = {r.doc_id: r.spans for r in rows}
-    assert spans[1] == "assign:2:22,access:35:55" and spans[2] == "owned:4:31" and spans[3] == spans[6] == ""
+    assert spans[1] == "assign:2:22,access:35:55" and spans[2] == "owned:4:31,owned:36:63" and spans[3] == "owned:0:27" and spans[6] == ""
     assert spans[4] == "hex:0:32"
     assert spans[5] == ",".join(f"assign:{16 * i}:{16 * i + 15}" for i in range(450))
     assert scan_secrets(docs).count() == len(odd_texts()) and scan_secrets(no_docs).count() == 0
+
+
+def test_copied_examples_are_told_from_mirrored_credentials(spark, tmp_path):
+    # Made-up credentials: one in a mirrored document, one that many owners quote, one all over a single source.
+    mirrored, quoted, crowded = "Zk9" + "aB3" * 8, "Qw7" + "eR5" * 8, "Tn4" + "uH6" * 8
+    texts = [(i, f"key {mirrored}", f"s{i}") for i in range(20)]
+    texts += [(100 + i, f"{quoted} {i}", f"s{i}") for i in range(10)] + [(200 + i, f"{crowded} {i}", "s0") for i in range(100)]
+    spark.createDataFrame(texts, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = document_secrets(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert (r.spans, r.n_owned, r.n_copied) == (("owned:4:31", 1, 0) if r.doc_id < 100 else ("copied:0:27", 0, 1))
