@@ -152,9 +152,9 @@ def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | No
     its likeliest language, all languages being alike likely beforehand.
 
     Returns one row per row of ``docs`` (``doc_id``, ``text``, ``lang``; a table
-    read from storage): row_id, doc_id, lang_pred, score. Null texts, texts
-    without a letter, and all texts if there is nothing to learn from, get
-    ``und`` with score 0. Further columns are ignored. ``vocabulary`` is a rank
+    read from storage): row_id, doc_id, lang_pred, score, and has_letters. Null
+    texts, texts without a letter, and all texts if there is nothing to learn
+    from, get ``und`` with score 0. Further columns are ignored. ``vocabulary`` is a rank
     file, by default one from the folder TOKENIZER_DIR names.
     """
     segmenter = Segmenter(public_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
@@ -180,14 +180,17 @@ def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | No
                 names.append(languages[best := int(total.argmax())])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_id"), batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                ["row_id", "doc_id", "lang_pred", "score"],
+                [batch.column("row_id"), batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array([len(row) > 0 for row in rows], pa.bool_())],
+                ["row_id", "doc_id", "lang_pred", "score", "has_letters"],
             )
 
     rows = with_row_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-    return rows.mapInArrow(predicted, "row_id long, doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(predicted, "row_id long, doc_id long, lang_pred string, score double, has_letters boolean")
 
 
 def drop_unidentified(docs: DataFrame, learn_from: Column, vocabulary: str | None = None) -> DataFrame:
-    """``docs`` without the texts that are in no language, such as those without a letter."""
-    return without_rows(docs, identify_languages(docs, learn_from, vocabulary).where("lang_pred = 'und'"))
+    """``docs`` without the texts that are in no language, which are those without a letter.
+
+    A text that is ``und`` only because there was nothing to learn from stays.
+    """
+    return without_rows(docs, identify_languages(docs, learn_from, vocabulary).where("lang_pred = 'und' and not has_letters"))

@@ -185,6 +185,15 @@ def test_languages(spark, docs, no_docs, tmp_path):
     assert identify_languages(no_docs, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("labelled", [None, "12 34"])
+def test_texts_stay_when_no_language_can_be_learned(spark, tmp_path, labelled):
+    rows = [(i, prose(i, 12), None) for i in range(5)] + [(5, "12 !", None), (6, None, None), (7, labelled, labelled and "xx")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "d"))
+    docs = spark.read.parquet(str(tmp_path / "d"))
+    assert {r.lang_pred for r in identify_languages(docs, F.lit(True)).collect()} == {"und"}
+    assert {r.doc_id for r in drop_unidentified(docs, F.lit(True)).collect()} == set(range(5))
+
+
 def test_toxicity(spark, docs, no_docs):
     insult = lambda i: " dreadful fool " if i % 4 == 0 else " "  # made-up insults mark toxic texts
     rows = [(i, prose(i, 30) + insult(i) + prose(i + 999, 30), int(i % 4 == 0)) for i in range(400)]
