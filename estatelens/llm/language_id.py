@@ -17,8 +17,6 @@ from estatelens.llm.words import WORDS_KEPT, WordNumbers
 
 #: Runs of letters, which signs such as "²" or "Ⅷ" are not; a longer run is read in parts.
 LETTERS = regex.compile(r"\p{L}{1,16}")
-#: Pieces of up to so many bytes are used, which a 64-bit number can hold.
-PIECE_BYTES = 6
 #: Factor per byte that keeps a word's probability within the range of a float.
 SCALE = 1000.0
 #: Labelled documents of each language that the model is fitted on at most.
@@ -31,73 +29,83 @@ class Segmenter:
     """All ways to cut words into pieces of a fixed vocabulary."""
 
     def __init__(self, pieces: list[bytes]):
-        """``pieces`` in ascending order of length and bytes, with all single bytes among them."""
-        self.size, self.by_length, first = len(pieces), [], 0
-        for length in range(1, PIECE_BYTES + 1):
-            codes = np.array([int.from_bytes(p) for p in pieces if len(p) == length], np.uint64)
-            self.by_length.append((first, codes))
-            first += len(codes)
-
-    def lattice(self, words: list[str]) -> tuple[np.ndarray, list[list[np.ndarray]]]:
-        """Word lengths in bytes, and for each end and piece length the piece
-        that ends there in each word (``size`` if there is none)."""
+        """``pieces`` of any length, with all single bytes among them, become a
+        trie: ``steps`` has the node and byte of each step in ascending order."""
+        nodes = {b"": 0}
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        steps = np.array(sorted((nodes[p[:-1]] << 8 | p[-1], node) for p, node in nodes.items() if p))
+        self.size, self.steps, self.reached = len(pieces), steps[:, 0].copy(), steps[:, 1].copy()
+        self.piece = np.full(len(nodes), self.size)
+        self.piece[[nodes[p] for p in pieces]] = np.arange(self.size)
+
+    def lattice(self, words: list[str]) -> tuple[np.ndarray, list[list[tuple]]]:
+        """Word lengths in bytes, and for each start the pieces there: their
+        length, the words that have one of this length, and which one."""
         coded = [w.encode("utf-8", "surrogatepass") for w in words]
         sizes = np.array([len(w) for w in coded])
         width = int(sizes.max())
         grid = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in coded), np.uint8).reshape(len(words), width)
-        ends = []
-        for end in range(1, width + 1):
-            code, found = np.zeros(len(words), np.uint64), []
-            for length in range(1, min(end, PIECE_BYTES) + 1):
-                code = grid[:, end - length].astype(np.uint64) << np.uint64(8 * (length - 1)) | code
-                first, known = self.by_length[length - 1]
-                at = np.minimum(np.searchsorted(known, code), max(len(known) - 1, 0))
-                hit = (known[at] == code) & (end <= sizes) if len(known) else np.zeros(len(words), bool)
-                found.append(np.where(hit, first + at, self.size))
-            ends.append(found)
-        return sizes, ends
-
-    def forward(self, sizes: np.ndarray, ends: list[list[np.ndarray]], weights: np.ndarray) -> np.ndarray:
+        starts = []
+        for start in range(width):
+            word, found = np.flatnonzero(sizes > start), []
+            node = np.zeros(len(word), np.int64)
+            for end in range(start, width):
+                step = node << 8 | grid[word, end]
+                at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+                on = (self.steps[at] == step) & (end < sizes[word])
+                word, node = word[on], self.reached[at[on]]
+                if not len(word):
+                    break
+                whole = self.piece[node] < self.size
+                found.append((end - start + 1, word[whole], self.piece[node[whole]]))
+            starts.append(found)
+        return sizes, starts
+
+    def forward(self, sizes: np.ndarray, starts: list[list[tuple]], weights: np.ndarray) -> np.ndarray:
         """Sum over all segmentations of each word's beginnings: [place, word, model].
-        ``weights``: a row of piece probabilities per model, transposed, and a last row of zeros."""
-        total = np.zeros((len(ends) + 1, len(sizes), weights.shape[1]))
+        ``weights``: a row of piece probabilities per model, transposed."""
+        total = np.zeros((len(starts) + 1, len(sizes), weights.shape[1]))
         total[0] = 1
-        for end, found in enumerate(ends, 1):
-            for length, piece in enumerate(found, 1):
-                total[end] += total[end - length] * weights[piece] * SCALE**length
+        for start, found in enumerate(starts):
+            for length, word, piece in found:
+                total[start + length, word] += total[start, word] * weights[piece] * SCALE**length
         return total
 
     def log_probability(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """Log-probability of each word under each model, [word, model]."""
-        sizes, ends = self.lattice(words)
-        reached = self.forward(sizes, ends, weights)[sizes, np.arange(len(words))]
+        sizes, starts = self.lattice(words)
+        reached = self.forward(sizes, starts, weights)[sizes, np.arange(len(words))]
         return np.log(np.maximum(reached, 1e-300)) - sizes[:, None] * np.log(SCALE)
 
     def expected_counts(self, words: list[str], times: np.ndarray) -> np.ndarray:
         """How often each piece is expected in ``words``, which occur ``times``
         [word, language] times, if all pieces are alike likely."""
-        weights = np.append(np.full(self.size, 1 / self.size), 0)[:, None]
-        sizes, ends = self.lattice(words)
-        ahead = self.forward(sizes, ends, weights)[..., 0]
+        weights = np.full((self.size, 1), 1 / self.size)
+        sizes, starts = self.lattice(words)
+        ahead = self.forward(sizes, starts, weights)[..., 0]
         behind = np.zeros_like(ahead)
         behind[sizes, np.arange(len(words))] = 1
-        counts = np.zeros((times.shape[1], self.size + 1))
+        counts = np.zeros((times.shape[1], self.size))
         whole = np.maximum(ahead[sizes, np.arange(len(words))], 1e-300)
-        for end in range(len(ends), 0, -1):
-            for length, piece in enumerate(ends[end - 1], 1):
-                step = weights[piece, 0] * SCALE**length * behind[end]
-                behind[end - length] += step
-                share = ahead[end - length] * step / whole
-                for language, n in enumerate(times.T):
-                    counts[language] += np.bincount(piece, share * n, self.size + 1)
-        return counts[:, :-1]
+        for start in range(len(starts) - 1, -1, -1):
+            shares = []
+            for length, word, piece in starts[start]:
+                step = weights[piece, 0] * SCALE**length * behind[start + length, word]
+                behind[start, word] += step
+                shares.append(ahead[start, word] * step / whole[word])
+            word, piece = (np.concatenate([f[i] for f in starts[start]]) for i in (1, 2))
+            share = np.concatenate(shares)
+            for language, n in enumerate(times.T):
+                counts[language] += np.bincount(piece, share * n[word], self.size)
+        return counts
 
 
 def public_pieces(path: str) -> list[bytes]:
-    """Pieces of a rank file in tiktoken's format that are short enough."""
+    """All pieces of a rank file in tiktoken's format."""
     with open(path, "rb") as file:
-        pieces = {base64.b64decode(line.split()[0]) for line in file if line.strip()}
-    return sorted((p for p in pieces if len(p) <= PIECE_BYTES), key=lambda p: (len(p), p))
+        return sorted({base64.b64decode(line.split()[0]) for line in file if line.strip()})
 
 
 def fit(docs: DataFrame, segmenter: Segmenter) -> tuple[list[str], np.ndarray]:
@@ -135,9 +143,8 @@ def fit(docs: DataFrame, segmenter: Segmenter) -> tuple[list[str], np.ndarray]:
     # Rounded before the sum, which so does not depend on the order of tasks.
     table = counts.groupBy("lang", "piece").agg(F.sum(F.col("expected").cast("decimal(28,6)")).cast("double").alias("expected")).toPandas()
     languages = sorted(table["lang"].unique())
-    weights = np.full((segmenter.size + 1, len(languages)), SMOOTHING)
+    weights = np.full((segmenter.size, len(languages)), SMOOTHING)
     weights[table["piece"], np.searchsorted(languages, table["lang"]) if len(table) else []] += table["expected"]
-    weights[-1] = 0
     return languages, weights / weights.sum(0) if languages else weights
 
 

@@ -19,7 +19,7 @@ from estatelens.llm.bpe import encode_documents
 from estatelens.llm.common import with_row_id
 from estatelens.llm.components import connected_components
 from estatelens.llm.exact_dedup import CountingQuotientFilter, drop_exact_duplicates, exact_duplicates
-from estatelens.llm.language_id import drop_unidentified, identify_languages
+from estatelens.llm.language_id import Segmenter, drop_unidentified, identify_languages
 from estatelens.llm.queries import document_secrets
 from estatelens.llm.secret_scan import listed, scan_secrets
 from estatelens.llm.simhash import drop_near_duplicates, near_duplicates
@@ -171,6 +171,21 @@ def test_source_mix(spark, docs, no_docs):
     assert got == pytest.approx(want)
 
 
+def test_words_are_cut_in_all_ways_into_pieces_of_any_length():
+    pieces = [bytes([b]) for b in range(256)] + [p.encode() for p in ("long", "longestword", "est", "щука", "щукам", "кам")]
+    words = ["longestword", "щукам", "longest", "x"]
+    weights = np.random.default_rng(5).random((len(pieces), 2)) / len(pieces)
+    segmenter = Segmenter(pieces)
+    for word, got in zip(words, segmenter.log_probability(words, weights)):
+        text, ways = word.encode(), [np.ones(2)]
+        for end in range(1, len(text) + 1):
+            ways.append(sum(ways[end - len(p)] * w for p, w in zip(pieces, weights) if text[:end].endswith(p)))
+        assert got == pytest.approx(np.log(ways[-1]))
+    counts = segmenter.expected_counts(words, np.array([[1], [2], [3], [4]]))[0]
+    assert counts @ [len(p) for p in pieces] == pytest.approx(sum(n * len(w.encode()) for n, w in enumerate(words, 1)))
+    assert counts[pieces.index(b"longestword")] > 0.9
+
+
 def test_languages(spark, docs, no_docs, tmp_path):
     sounds = {"one": "tha ing ow ck ee", "two": "sch ung ei tz ü", "three": "ção nh ão lh que"}
     rows = [(i, prose(i, 12, s), name) for i in range(90) for name, s in sounds.items()]
