@@ -19,7 +19,7 @@ from estatelens.llm.words import WORDS_KEPT, WordNumbers
 LETTERS = regex.compile(r"\p{L}{1,16}")
 #: Factor per byte that keeps a word's probability within the range of a float.
 SCALE = 1000.0
-#: Labelled documents of each language that the model is fitted on at most.
+#: About so many distinct labelled texts of each language the model is fitted on at most.
 SAMPLE_PER_LANGUAGE = 5000
 #: Added to each expected count of a piece.
 SMOOTHING = 0.1
@@ -110,14 +110,18 @@ def public_pieces(path: str) -> list[bytes]:
 
 def fit(docs: DataFrame, segmenter: Segmenter) -> tuple[list[str], np.ndarray]:
     """Languages and their piece probabilities, from ``text`` and ``lang``.
+    Each distinct text counts once, so one with many copies doesn't outweigh the others.
 
     Expected piece counts are summed per task and then over tasks, so what
     comes to the driver has one row per language and piece.
     """
     labelled = docs.where("lang is not null and text is not null")
-    sizes = stored(labelled.groupBy("lang").count().withColumnRenamed("lang", "of"), "language-sizes")
-    part = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(2**53))
+    content = F.xxhash64("text")
+    sizes = labelled.select(F.col("lang").alias("of"), content.alias("content")).distinct().groupBy("of").count()
+    sizes = stored(sizes, "language-sizes")
+    part = F.shiftrightunsigned(content, 11) / F.lit(float(2**53))
     sample = labelled.join(sizes, F.col("lang") == F.col("of")).where(part * F.col("count") < SAMPLE_PER_LANGUAGE)
+    sample = sample.select("text", "lang").distinct()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2048):
@@ -139,7 +143,7 @@ def fit(docs: DataFrame, segmenter: Segmenter) -> tuple[list[str], np.ndarray]:
                 ["lang", "piece", "expected"],
             )
 
-    counts = sample.select("text", "lang").mapInArrow(counted, "lang string, piece long, expected double")
+    counts = sample.mapInArrow(counted, "lang string, piece long, expected double")
     # Rounded before the sum, which so does not depend on the order of tasks.
     table = counts.groupBy("lang", "piece").agg(F.sum(F.col("expected").cast("decimal(28,6)")).cast("double").alias("expected")).toPandas()
     languages = sorted(table["lang"].unique())
@@ -153,8 +157,8 @@ def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | No
 
     A word's probability in a language is the sum, over all ways to cut it into
     pieces of a fixed public vocabulary, of the product of the pieces'
-    probabilities. These come from one expectation step over at most
-    ``SAMPLE_PER_LANGUAGE`` documents of each language, by hash, out of those
+    probabilities. These come from one expectation step over about
+    ``SAMPLE_PER_LANGUAGE`` distinct texts of each language at most, by hash, out of those
     where ``learn_from`` holds. A text's score is the posterior probability of
     its likeliest language, all languages being alike likely beforehand.
 

@@ -19,7 +19,7 @@ from estatelens.llm.bpe import encode_documents
 from estatelens.llm.common import with_row_id
 from estatelens.llm.components import connected_components
 from estatelens.llm.exact_dedup import CountingQuotientFilter, drop_exact_duplicates, exact_duplicates
-from estatelens.llm.language_id import Segmenter, drop_unidentified, identify_languages
+from estatelens.llm.language_id import Segmenter, drop_unidentified, fit, identify_languages
 from estatelens.llm.queries import document_secrets
 from estatelens.llm.secret_scan import listed, scan_secrets
 from estatelens.llm.simhash import drop_near_duplicates, near_duplicates
@@ -200,6 +200,13 @@ def test_languages(spark, docs, no_docs, tmp_path):
     assert identify_languages(no_docs, F.lit(True)).count() == 0
 
 
+def test_copies_of_a_text_do_not_change_what_is_learned(spark):
+    segmenter = Segmenter([bytes([b]) for b in range(256)] + [b"ba", b"vu"])
+    rows = [(prose(i, 12), f"l{i % 2}") for i in range(20)]
+    learned = [fit(spark.createDataFrame(r, "text string, lang string"), segmenter) for r in (rows, rows + rows[:1] * 50)]
+    assert learned[0][0] == learned[1][0] == ["l0", "l1"] and np.allclose(learned[0][1], learned[1][1])
+
+
 @pytest.mark.parametrize("labelled", [None, "12 34"])
 def test_texts_stay_when_no_language_can_be_learned(spark, tmp_path, labelled):
     rows = [(i, prose(i, 12), None) for i in range(5)] + [(5, "12 !", None), (6, None, None), (7, labelled, labelled and "xx")]
