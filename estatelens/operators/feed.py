@@ -125,6 +125,31 @@ def first_price_cuts(changes: DataFrame) -> DataFrame:
     )
 
 
+def advert_price_history(changes: DataFrame) -> DataFrame:
+    """Every price event with the period its price applied: until the advert's
+    next price or removal event, in order of ``changed_at`` and ``change_id``.
+
+    As in :func:`first_price_cuts`, one task orders at most one day of an
+    advert. The last event of a day ends with the first one of the advert's next
+    day that has any, which is looked up among one row per advert and day.
+    """
+    events = distinct_events(changes).where(F.col("kind") != OTHER).withColumn("day", F.to_date("changed_at"))
+    in_chunk = Window.partitionBy("advert_id", "day").orderBy("changed_at", "change_id")
+    opening = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    event = F.struct("changed_at", "kind")
+    marked = events.select(
+        "change_id", "advert_id", "day", "kind", "new_price", "changed_at",
+        F.lead(event).over(in_chunk).alias("next"), F.first(event).over(opening).alias("opening"),
+    )
+    by_day = Window.partitionBy("advert_id").orderBy("day")
+    closing = marked.where(F.col("next").isNull()).withColumn("next", F.lead("opening").over(by_day))
+    periods = marked.where(F.col("next").isNotNull()).unionByName(closing).where(F.col("kind") == PRICE)
+    return periods.select(
+        "change_id", "advert_id", F.col("new_price").alias("price"), F.col("changed_at").alias("valid_from"),
+        F.col("next.changed_at").alias("valid_to"), F.col("next.kind").alias("ended_by"),
+    )
+
+
 def price_cut_before_removal(changes: DataFrame, listings: DataFrame) -> DataFrame:
     """Share of adverts removed in the feed that had a price cut at or before
     their earliest removal, per region group.

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.functions import round_ratio, season_label
-from estatelens.operators.aggregates import count_rows, mean
+from estatelens.functions import round_ratio, safe_ratio, season_label
+from estatelens.operators.aggregates import count_rows, exact_sum, mean
 from estatelens.operators.derive import (
     EVENT_PUBLISHED,
     EVENT_REMOVED,
@@ -199,6 +199,31 @@ def season_profile(
     )
 
 
+def like_for_like_season_prices(listings: DataFrame, years: tuple[int, int] = PUBLISHED_YEARS) -> DataFrame:
+    """Price per m² per month of publication relative to the average: ``raw``
+    over all listings, ``like_for_like`` over each listing's peers, which are the
+    listings of the same settlement, room count and year.
+
+    A mean over peers is the same for all listings of one settlement, room count,
+    year and month, so these are combined first and no listing meets its peers."""
+    priced = listings.where(year_window("published_date", years)).where("settlement is not null")
+    priced = priced.withColumn("unit_price", price_per_m2()).where("unit_price is not null")
+    peers = ["settlement", "rooms", F.year("published_date").alias("year")]
+    cells = priced.groupBy(*peers, F.month("published_date").alias("month")).agg(
+        count_rows().alias("n"), exact_sum("unit_price").alias("total")
+    )
+    of_peers = Window.partitionBy("settlement", "rooms", "year")
+    peer_mean = safe_ratio(F.sum("total").over(of_peers), F.sum("n").over(of_peers))
+    months = cells.withColumn("relative", F.col("total").cast("double") / peer_mean).groupBy("month").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), exact_sum("relative").alias("relative")
+    )
+    everywhere = _everything()
+    overall = safe_ratio(F.sum("total").over(everywhere), F.sum("n").over(everywhere))
+    return months.select(
+        "month", "n", safe_ratio("relative", "n").alias("like_for_like"), (safe_ratio("total", "n") / overall).alias("raw")
+    )
+
+
 MONTH_METRICS = {"price_per_m2": "avg_price_per_m2", "area_m2": "avg_area_m2"}
 
 

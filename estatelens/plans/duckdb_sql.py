@@ -664,6 +664,113 @@ SELECT "check", CAST(flats AS BIGINT) AS flats, CAST(flats AS DOUBLE) / NULLIF(d
 )"""
 
 
+COMPARABLE_LISTINGS_SQL = _L + """,
+offered AS (
+    SELECT DISTINCT ON (flat_id) * FROM lx
+    WHERE settlement IS NOT NULL AND area_m2 IS NOT NULL AND exposure_days IS NOT NULL AND price IS NOT NULL
+    ORDER BY flat_id, removed_date DESC, listing_id DESC
+)
+SELECT o.listing_id,
+       CAST(row_number() OVER (PARTITION BY o.listing_id
+                               ORDER BY abs(c.area_m2 - o.area_m2), c.removed_date DESC, c.listing_id DESC) AS INTEGER) AS pos,
+       c.listing_id AS comparable_id, c.area_m2, c.price, CAST(c.removed_date AS DATE) AS removed_date
+FROM lx o JOIN offered c ON c.settlement = o.settlement AND c.rooms = o.rooms AND c.flat_id != o.flat_id
+WHERE o.exposure_days IS NULL AND o.area_m2 IS NOT NULL
+QUALIFY pos <= 5"""
+
+WHAT_TO_SELL_SQL = _L + """,
+typical AS (
+    SELECT region_group, rooms, quantile_disc(area_m2, 0.5) AS area, quantile_disc(price, 0.5) AS price
+    FROM listings WHERE region_group IS NOT NULL AND price IS NOT NULL AND area_m2 IS NOT NULL GROUP BY ALL
+),
+kinds AS (
+    SELECT l.region_group, l.rooms, CASE WHEN l.area_m2 <= t.area THEN 'smaller' ELSE 'larger' END AS size,
+           CASE WHEN l.price <= t.price THEN 'cheaper' ELSE 'dearer' END AS price_level, l.area_m2, l.price, l.exposure_days,
+           coalesce(l.exposure_days, DATE '2019-05-01' - l.published_date) AS observed
+    FROM listings l JOIN typical t USING (region_group, rooms) WHERE l.price IS NOT NULL AND l.area_m2 IS NOT NULL
+),
+removals AS (
+    SELECT region_group, rooms, size, price_level, exposure_days AS d, count(*) AS removed
+    FROM kinds WHERE exposure_days <= 180 GROUP BY ALL
+),
+factors AS (
+    SELECT r.region_group, r.rooms, r.size, r.price_level, r.d,
+           1 - CAST(r.removed AS DOUBLE) / (SELECT count(*) FROM kinds k WHERE (k.region_group, k.rooms, k.size, k.price_level)
+                                            = (r.region_group, r.rooms, r.size, r.price_level) AND k.observed >= r.d) AS f
+    FROM removals r
+),
+curves AS (
+    SELECT region_group, rooms, size, price_level,
+           1 - product(CASE WHEN d <= 30 THEN f ELSE 1 END) AS removed_30,
+           1 - product(CASE WHEN d <= 90 THEN f ELSE 1 END) AS removed_90, 1 - product(f) AS removed_180
+    FROM factors GROUP BY ALL
+)
+SELECT region_group, rooms, size, price_level, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY region_group) AS share,
+       CAST(avg(area_m2) AS DOUBLE) AS avg_area_m2, CAST(avg(price) AS DOUBLE) AS avg_price,
+       coalesce(any_value(removed_30), 0) AS removed_30, coalesce(any_value(removed_90), 0) AS removed_90,
+       coalesce(any_value(removed_180), 0) AS removed_180
+FROM kinds LEFT JOIN curves USING (region_group, rooms, size, price_level)
+GROUP BY region_group, rooms, size, price_level"""
+
+SALE_ATTEMPTS_SQL = _L + """,
+marked AS (
+    SELECT *, coalesce(published_date - max(coalesce(removed_date, DATE '9999-12-31')) OVER earlier > 30, true) AS starts
+    FROM lx WINDOW earlier AS (PARTITION BY flat_id ORDER BY published_date, listing_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+numbered AS (
+    SELECT *, CAST(count(*) FILTER (WHERE starts) OVER (PARTITION BY flat_id ORDER BY published_date, listing_id) AS INTEGER) AS attempt
+    FROM marked
+)
+SELECT flat_id, attempt, CAST(count(*) AS BIGINT) AS listings, min(published_date) AS first_published,
+       CASE WHEN count(*) = count(removed_date) THEN CAST(max(removed_date) AS DATE) END AS removed_date,
+       CASE WHEN count(*) = count(removed_date) THEN CAST(max(removed_date) AS DATE) - min(published_date) END AS days_on_market,
+       first(price ORDER BY published_date, listing_id) AS first_price, last(price ORDER BY published_date, listing_id) AS last_price
+FROM numbered GROUP BY flat_id, attempt"""
+
+REFRESH_LISTINGS_SQL = _LF + """,
+state AS (
+    SELECT advert_id, last(new_price ORDER BY changed_at, change_id) FILTER (WHERE kind = 'price') AS current_price,
+           min(changed_at) FILTER (WHERE kind = 'removed') AS removed_at
+    FROM fe GROUP BY advert_id
+)
+SELECT listing_id, flat_id, settlement, settlement_kind, region_group, published_date,
+       CASE WHEN CAST(removed_at AS DATE) >= published_date THEN CAST(removed_at AS DATE) - published_date
+            ELSE exposure_days END AS exposure_days,
+       coalesce(CASE WHEN current_price > 0 THEN TRY_CAST(current_price AS DECIMAL(14,2)) END, price) AS price, area_m2, rooms, balconies
+FROM listings LEFT JOIN state ON advert_id = listing_id"""
+
+ADVERT_PRICE_HISTORY_SQL = _F + """
+SELECT change_id, advert_id, price, valid_from, valid_to, ended_by
+FROM (SELECT change_id, advert_id, kind, new_price AS price, changed_at AS valid_from,
+             lead(changed_at) OVER following AS valid_to, lead(kind) OVER following AS ended_by
+      FROM fe WHERE kind IN ('price', 'removed')
+      WINDOW following AS (PARTITION BY advert_id ORDER BY changed_at, change_id))
+WHERE kind = 'price'"""
+
+LIKE_FOR_LIKE_SEASON_PRICES_SQL = _L + """,
+priced AS (
+    SELECT CAST(month(published_date) AS INTEGER) AS month, ppm, avg(ppm) OVER () AS overall,
+           avg(ppm) OVER (PARTITION BY settlement, rooms, year(published_date)) AS peers
+    FROM lx WHERE settlement IS NOT NULL AND ppm IS NOT NULL AND year(published_date) BETWEEN 2015 AND 2018
+)
+SELECT month, CAST(count(*) AS BIGINT) AS n, avg(ppm / peers) AS like_for_like, avg(ppm) / any_value(overall) AS raw
+FROM priced GROUP BY month"""
+
+SETTLEMENT_COMPETITION_SQL = _L + """,
+held AS (
+    SELECT settlement, agency_id, count(*) AS c FROM listings WHERE settlement IS NOT NULL GROUP BY ALL
+)
+SELECT settlement, CAST(sum(c) AS BIGINT) AS n,
+       CAST(coalesce(sum(c) FILTER (WHERE agency_id IS NULL), 0) AS DOUBLE) / sum(c) AS private_share,
+       count(agency_id) AS agencies,
+       first(agency_id ORDER BY c DESC, agency_id) FILTER (WHERE agency_id IS NOT NULL) AS leader_id,
+       CAST(max(c) FILTER (WHERE agency_id IS NOT NULL) AS DOUBLE) / sum(c) AS leader_share,
+       CAST(sum(c * c) FILTER (WHERE agency_id IS NOT NULL) AS DOUBLE)
+           / pow(sum(c) FILTER (WHERE agency_id IS NOT NULL), 2) AS concentration
+FROM held GROUP BY settlement"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -728,4 +835,11 @@ def reference_sql() -> dict[str, str]:
         "floor_position_profile": FLOOR_POSITION_PROFILE_SQL,
         "center_distance_profile": CENTER_DISTANCE_PROFILE_SQL,
         "flat_quality_checks": FLAT_QUALITY_CHECKS_SQL,
+        "comparable_listings": COMPARABLE_LISTINGS_SQL,
+        "what_to_sell": WHAT_TO_SELL_SQL,
+        "sale_attempts": SALE_ATTEMPTS_SQL,
+        "refresh_listings": REFRESH_LISTINGS_SQL,
+        "advert_price_history": ADVERT_PRICE_HISTORY_SQL,
+        "like_for_like_season_prices": LIKE_FOR_LIKE_SEASON_PRICES_SQL,
+        "settlement_competition": SETTLEMENT_COMPETITION_SQL,
     }

@@ -18,7 +18,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.operators import derive, feed, models, profiles, quality, seasonality, segments, settlements, sketches
+from estatelens.operators import (
+    attempts,
+    comparables,
+    demand,
+    derive,
+    feed,
+    models,
+    profiles,
+    quality,
+    refresh,
+    seasonality,
+    segments,
+    settlements,
+    sketches,
+    valuation,
+)
 from estatelens.plans import reports
 from estatelens.session import materialize, run_dir, shared_dir
 from estatelens.sources.listings import (
@@ -29,7 +44,7 @@ from estatelens.sources.listings import (
     rejected_adverts,
 )
 from estatelens.sources.raw import RawTables
-from estatelens.sources.sinks import publish_table
+from estatelens.sources.sinks import publish_table, published_versions, read_published
 
 
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
@@ -143,8 +158,9 @@ def market_entry_summary(spark: SparkSession, data_dir: str, listings: DataFrame
 def export_dashboard_tables(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Publish the three task tables for a dashboard and report the row
     count read back from each written table, which must equal the number of
-    rows sent to it. By default every run publishes to the same folder, so the
-    newest version replaces what the run before left."""
+    rows sent to it. By default every run publishes to the same folder. The views
+    ``dashboard_<table>`` of the session's catalog always show the newest complete
+    version; dashboards read these, not the folder with all versions."""
     out_root = out_root or f"{shared_dir(spark)}/estatelens/dashboard"
     listings = materialize(_listings(spark, data_dir))
     tables = [
@@ -154,7 +170,7 @@ def export_dashboard_tables(spark: SparkSession, data_dir: str, out_root: str |
     ]
     written = []
     for name, df in tables:
-        _, rows = publish_table(df, out_root, name)
+        _, rows = publish_table(df, out_root, name, view=f"dashboard_{name}")
         written.append((name, rows))
     return spark.createDataFrame(written, "table_name string, rows bigint")
 
@@ -282,6 +298,10 @@ def month_metric_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.month_metric_spread(monthly)
 
 
+def like_for_like_season_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.like_for_like_season_prices(_listings(spark, data_dir, published=PUBLICATIONS))
+
+
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.monthly_trend(_listings(spark, data_dir))
 
@@ -374,6 +394,30 @@ def feed_snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return feed.feed_snapshot_reconciliation(raw.advert_changes, raw.adverts)
 
 
+def advert_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.advert_price_history(_raw(spark, data_dir).advert_changes)
+
+
+def refresh_listings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Apply the change feed to the listings table under ``out_root`` (written
+    first if there is none) and publish the result as its new version.
+
+    What the feed says of adverts without a listing is set aside in the table
+    ``feed_waiting``, which every later run applies again. It is published
+    first, so a run that stops in between loses nothing."""
+    out_root = out_root or run_dir(spark, "refresh")
+    if not published_versions(spark, out_root, "listings", newest=True):
+        ingest_listings(spark, data_dir, out_root)
+    listings = read_published(spark, out_root, "listings")
+    states = refresh.feed_states(_raw(spark, data_dir).advert_changes)
+    if published_versions(spark, out_root, "feed_waiting", newest=True):
+        states = refresh.merged_states(states.unionByName(read_published(spark, out_root, "feed_waiting")))
+    states = materialize(states)
+    publish_table(refresh.waiting_states(listings, states), out_root, "feed_waiting")
+    written, _ = publish_table(refresh.refreshed_listings(listings, states), out_root, "listings")
+    return written.select(*LISTING_COLUMNS)
+
+
 def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.late_feed_events(_raw(spark, data_dir).advert_changes)
 
@@ -421,6 +465,23 @@ def agency_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.agency_share(_listings(spark, data_dir, advert_columns=("agency_id",)))
 
 
+def settlement_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.settlement_competition(_listings(spark, data_dir, advert_columns=("agency_id",)))
+
+
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings are read for the removed flats and for the open listings, so they are built once."""
+    return comparables.comparable_listings(materialize(_listings(spark, data_dir)))
+
+
+def what_to_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.what_to_sell(_listings(spark, data_dir), models.SNAPSHOT_DATE)
+
+
+def sale_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attempts.sale_attempts(_dates(spark, data_dir))
+
+
 def exposure_driver_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = _listings(spark, data_dir, flat_columns=("ceiling_height", "center_dist_m"))
     return profiles.exposure_driver_correlation(listings)
@@ -459,3 +520,6 @@ def exposure_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = _listings(spark, data_dir, flat_columns=MODEL_FLAT_COLUMNS, advert_columns=("agency_id", "total_images"))
     return models.exposure_regression(listings)
 
+
+def value_open_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.value_open_listings(_listings(spark, data_dir, flat_columns=("floor", "floors_total")))

@@ -121,12 +121,17 @@ def publish_table(
     name: str,
     fmt: str = "parquet",
     expected_rows: int | None = None,
+    view: str | None = None,
 ) -> tuple[DataFrame, int]:
     """Write ``df`` as a new version of table ``name`` and make it current.
-    Returns the written data read back and its row count."""
+    Returns the written data read back and its row count. ``view`` names a
+    catalog view that is switched to the new version, for tools that can't look
+    for the publish marker (Parquet only)."""
     expected = None if expected_rows is None else {SINGLE: expected_rows}
     folder, counts = publish_tables({SINGLE: df}, root, name, fmt, expected_rows=expected)
     reader = df.sparkSession.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
     if fmt != "parquet":
         reader = reader.schema(df.schema)
+    if view:
+        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}/{SINGLE}`")
     return reader.load(f"{folder}/{SINGLE}"), counts[SINGLE]

@@ -11,8 +11,8 @@ live in Spark's checkpointed state store).
   changed, as one changelog version. The current table is each advert's
   row from its latest version; :func:`compact_advert_state` folds the
   changelog into a snapshot so reads stay short.
-- :func:`run_removal_counts` runs the same stream and counts removals per
-  calendar month once, from the state it leaves.
+- :func:`run_removal_counts` runs the same stream, then counts removals per
+  calendar month from the state it leaves and publishes the counts.
 
 Every merge rule is associative and commutative (sums, min, max, and
 max-by on ``(changed_at, change_id)``), so the final tables depend only on
@@ -40,10 +40,11 @@ from pyspark.sql import functions as F
 
 from estatelens.operators.feed import PRICE, REMOVED, change_kind, event_order
 from estatelens.sources.raw import ADVERT_CHANGES_SCHEMA
-from estatelens.sources.sinks import publish_tables, published_versions
+from estatelens.sources.sinks import publish_table, publish_tables, published_versions
 
 ADVERT_CHANGELOG = "advert_state_changes"
 ADVERT_SNAPSHOT = "advert_state_snapshot"
+REMOVAL_COUNTS = "removal_counts"
 
 ADVERT_STATE_COLUMNS = ["advert_id", "price_events", "current_price", "removed_at", "last_changed_at"]
 
@@ -200,10 +201,12 @@ def compact_advert_state(spark: SparkSession, out_root: str) -> None:
 def run_removal_counts(
     spark: SparkSession, feed_path: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the feed into the advert state under ``out_root`` and count
-    removals per calendar month from it: each advert once, at its earliest
-    removal, however late that event arrived."""
-    return removals_by_month(run_advert_state(spark, feed_path, out_root, max_files_per_trigger))
+    """Stream the feed into the advert state under ``out_root``, count
+    removals per calendar month from it and publish the counts as the new version
+    of the table ``removal_counts``: each advert once, at its earliest removal,
+    however late that event arrived."""
+    counts = removals_by_month(run_advert_state(spark, feed_path, out_root, max_files_per_trigger))
+    return publish_table(counts, f"{out_root.rstrip('/')}/tables", REMOVAL_COUNTS)[0]
 
 
 def removals_by_month(state: DataFrame) -> DataFrame:

@@ -48,6 +48,8 @@ def test_export_dashboard_tables_counts_rows(spark, sf0001, scratch):
     again = {r["table_name"]: r["rows"] for r in jobs.export_dashboard_tables(spark, sf0001, out_root=scratch).collect()}
     assert again == rows
     assert read_published(spark, scratch, "settlements").count() == rows["settlements"]
+    # The view shows the newest version alone.
+    assert sorted(spark.table("dashboard_settlements").collect()) == sorted(read_published(spark, scratch, "settlements").collect())
 
 
 def test_csv_round_trip_keeps_cyrillic_names_and_nulls(spark, sf0001, scratch):

@@ -15,6 +15,7 @@ from compare import diff_rows, duckdb_rows
 
 from estatelens.plans.duckdb_sql import reference_sql
 from estatelens.sources.raw import ADVERT_CHANGES_SCHEMA
+from estatelens.sources.sinks import read_published
 from estatelens.streaming import feed_state
 
 CHUNKS = 6
@@ -56,6 +57,9 @@ def test_stream_resumes_after_stop_without_double_counting(spark, odd, scratch,
     _write_chunks(odd, feed, range(3, CHUNKS))
     final = RUNNERS[name](spark, feed, out, max_files_per_trigger=2)
     assert not diff_rows([tuple(r) for r in final.collect()], _expected(odd, name))
+    if name == "removal_events_stream":
+        written = read_published(spark, f"{out}/tables", feed_state.REMOVAL_COUNTS)
+        assert sorted(map(tuple, written.collect())) == sorted(map(tuple, final.collect()))
 
 
 @pytest.mark.parametrize("name", sorted(RUNNERS))
