@@ -14,6 +14,7 @@ from estatelens.llm.simhash import near_duplicates
 from estatelens.llm.source_mixing import mix_sources
 from estatelens.llm.token_files import read_token_files, write_token_files
 from estatelens.llm.toxicity import score_toxicity
+from estatelens.llm.url_filter import filter_urls
 from estatelens.llm.vector_search import top_candidates
 from estatelens.session import run_dir
 
@@ -95,3 +96,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, by the host and path of their url."""
+    return filter_urls(table(spark, data_dir, "pages"))
