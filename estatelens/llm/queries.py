@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.bpe import encode_documents
 from estatelens.llm.exact_dedup import exact_duplicates
+from estatelens.llm.hard_negatives import hard_negatives
 from estatelens.llm.language_id import identify_languages
 from estatelens.llm.passage_dedup import remove_repeated_passages
 from estatelens.llm.secret_scan import KINDS, listed, scan_secrets
@@ -101,3 +102,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages may be used, by the host and path of their url."""
     return filter_urls(table(spark, data_dir, "pages"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector. The labels of every seventh row are
+    moved on by one, so that near rows of other labels exist."""
+    vectors = table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)

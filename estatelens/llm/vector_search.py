@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,31 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.llm.common import stored
+from estatelens.llm.vectors import LEAST, by_length, products, search_all, whole_vectors
 
 #: Queries of one tile, and candidates of one shard's tile.
 QUERY_TILE, CANDIDATE_TILE = 512, 4096
-#: Queries are sent to the executors in blocks of about so many bytes.
-BLOCK_BYTES = 32 << 20
 #: Partial lists of a query are merged in so many branches, then as a whole.
 BRANCHES = 16
-EXACT_FLOAT = 2**53
-
-
-def grid(vectors: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Vectors by their length: places in the list, and a matrix of them."""
-    places = defaultdict(list)
-    for i, v in enumerate(vectors):
-        places[len(v)].append(i)
-    return {size: (np.array(at), np.stack([vectors[i] for i in at])) for size, at in places.items()}
-
-
-def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """All inner products as exact 64-bit integers; those beyond a long stop at its ends."""
-    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
-    if largest < EXACT_FLOAT:
-        return (a @ b.T).astype(np.int64)
-    exact = [[sum(int(x) * int(y) for x, y in zip(r, c)) for c in b] for r in a]
-    return np.array([[min(max(v, -(2**63)), 2**63 - 1) for v in row] for row in exact], np.int64).reshape(len(a), len(b))
 
 
 def best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -49,36 +29,61 @@ def best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.nonzero(above | (equal & (np.cumsum(equal, axis=1) <= room)))[1].reshape(len(scores), k)
 
 
+class Shard:
+    """Candidates of one lane, searched tile by tile."""
+
+    def __init__(self, rows: pa.Table, k: int):
+        self.k, ids = k, np.asarray(rows.column("vec_id").combine_chunks())
+        self.tiles = {}
+        for size, (at, vectors) in by_length(rows.column("vector").combine_chunks()).items():
+            order = np.argsort(ids[at], kind="stable")
+            self.tiles[size] = ids[at[order]], vectors[order]
+
+    def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids = np.asarray(queries.column("vec_id"))
+        for size, (at, wanted) in by_length(queries.column("vector")).items():
+            if size not in self.tiles:
+                continue
+            candidates, there = self.tiles[size]
+            for q in range(0, len(at), QUERY_TILE):
+                own, merged = ids[at[q:q + QUERY_TILE], None], None
+                for c in range(0, len(candidates), CANDIDATE_TILE):
+                    seen = candidates[c:c + CANDIDATE_TILE]
+                    scores = products(wanted[q:q + QUERY_TILE], there[c:c + CANDIDATE_TILE])
+                    scores[own == seen] = LEAST
+                    top = best(scores, self.k)
+                    lists = np.take_along_axis(scores, top, 1), seen[top]
+                    if merged:
+                        lists = [np.concatenate(x, axis=1) for x in zip(merged, lists)]
+                        order = np.lexsort((lists[1], ~lists[0]), axis=1)[:, :self.k]
+                        lists = [np.take_along_axis(x, order, 1) for x in lists]
+                    merged = tuple(lists)
+                scores, seen = merged
+                own = np.broadcast_to(own, seen.shape)
+                real = own != seen
+                yield pa.RecordBatch.from_arrays([pa.array(x[real]) for x in (own, seen, scores)], ["query_id", "vec_id", "score"])
+
+
 def top_candidates(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
     """The ``k`` rows nearest to each query row by inner product.
 
     Components become floor(scale * x), so products are whole numbers. Queries
-    go out in blocks of bounded size; each task multiplies tiles of queries and
-    of its own candidates, selects within the tile and keeps one list per query.
-    The lists of the tasks are merged in branches and then as a whole, so what
-    is shuffled depends on the queries and tasks, not on the candidates.
+    pass the candidates lane by lane; each task multiplies tiles of queries and of
+    its own candidates, selects within the tile and keeps one list per query. The
+    lists of the lanes are merged in branches and then as a whole, so what is
+    shuffled depends on the queries and lanes, not on the candidates.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Returns query_id, rank (from
     1), vec_id, score; ties go to the smaller vec_id. Rows without id or vector,
     or with a component that is null or not finite, take no part; nor do vectors
     of a length other than the query's. Rows that repeat a query's id count as
-    that query, not as its candidates; other repeated rows each count. An empty
+    that query, not as its candidates, and the first by value asks; other repeated rows
+    each count. An empty
     table gives an empty result. Further columns are ignored.
     """
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    rows = vectors.where("vec_id is not null and embedding is not null").where(F.forall("embedding", finite))
-    rows = rows.select(F.col("vec_id").cast("long"), whole.alias("vector"))
-    queries = stored(vectors.where(is_query).select("vec_id", "embedding"), "search-queries")
-    queries = queries.where("vec_id is not null and embedding is not null").where(F.forall("embedding", finite))
-    queries = queries.select(F.col("vec_id").cast("long"), whole.alias("vector")).distinct()
-    count, longest = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(1, math.ceil(count * (longest or 0) * 8 / BLOCK_BYTES))
-    found = None
-    for block in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).orderBy("vec_id").toArrow()
-        one = rows.mapInArrow(searcher(vectors.sparkSession.sparkContext.broadcast(part), k), "query_id long, vec_id long, score long")
-        found = one if found is None else found.union(one)
+    rows = whole_vectors(vectors, scale)
+    queries = stored(whole_vectors(vectors.where(is_query), scale).groupBy("vec_id").agg(F.min("vector").alias("vector")), "search-queries")
+    found = search_all(rows, queries, partial(Shard, k=k), "query_id long, vec_id long, score long")
     order = [F.col("score").desc(), F.col("vec_id")]
     branch = found.withColumn("branch", F.spark_partition_id() % BRANCHES)
     branch = branch.withColumn("rank", F.row_number().over(Window.partitionBy("query_id", "branch").orderBy(*order))).where(F.col("rank") <= k)
@@ -87,38 +92,3 @@ def top_candidates(vectors: DataFrame, is_query: Column, k: int = 10, scale: int
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
-
-
-def searcher(queries, k: int):
-    """Search one task's candidates for the broadcast ``queries``."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = np.asarray(queries.value.column("vec_id"))
-        tiles = grid([np.asarray(v.values) for v in queries.value.column("vector")])
-        lists: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            order = np.argsort(np.asarray(batch.column("vec_id")), kind="stable")
-            candidates = np.asarray(batch.column("vec_id"))[order]
-            vectors = batch.column("vector")
-            shards = grid([np.asarray(vectors[int(i)].values) for i in order])
-            for size in tiles.keys() & shards.keys():
-                (asked, wanted), (place, there) = tiles[size], shards[size]
-                for q in range(0, len(asked), QUERY_TILE):
-                    own = ids[asked[q:q + QUERY_TILE], None]
-                    for c in range(0, len(place), CANDIDATE_TILE):
-                        seen = candidates[place[c:c + CANDIDATE_TILE]]
-                        scores = products(wanted[q:q + QUERY_TILE], there[c:c + CANDIDATE_TILE])
-                        scores[own == seen] = -(2**63)
-                        top = best(scores, k)
-                        merged = np.take_along_axis(scores, top, 1), seen[top]
-                        if (size, q) in lists:
-                            merged = [np.concatenate(x, axis=1) for x in zip(lists[size, q], merged)]
-                            at = np.lexsort((merged[1], ~merged[0]), axis=1)[:, :k]
-                            merged = [np.take_along_axis(x, at, 1) for x in merged]
-                        lists[size, q] = tuple(merged)
-        for (size, q), (scores, seen) in lists.items():
-            own = np.broadcast_to(ids[tiles[size][0][q:q + QUERY_TILE], None], seen.shape)
-            real = own != seen
-            yield pa.RecordBatch.from_arrays([pa.array(x[real]) for x in (own, seen, scores)], ["query_id", "vec_id", "score"])
-
-    return search
