@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.llm.bpe import encode_documents
+from estatelens.llm.collocations import collocations
 from estatelens.llm.exact_dedup import exact_duplicates
 from estatelens.llm.hard_negatives import hard_negatives
 from estatelens.llm.language_id import identify_languages
@@ -110,3 +111,8 @@ def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = table(spark, data_dir, "embeddings")
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stick together most."""
+    return collocations(table(spark, data_dir, "documents"))
