@@ -20,7 +20,7 @@ ENDS = ".,;:!?\n\v\f\r"
 END = b"."
 SIGNS = bytes.maketrans((string.ascii_uppercase + ENDS + "\t").encode(), string.ascii_lowercase.encode() + END * len(ENDS) + b" ")
 #: Words that are combined in memory before they are sent on.
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 20
 #: Bits for each frequent pair in the map of pairs, and the most bits it takes.
 PAIR_BITS, MOST_BITS = 16, 1 << 27
 SCALE = 2_000_000
@@ -110,11 +110,11 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     pairs = texts.mapInArrow(count_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
     pairs = stored(pairs.where(F.col("count") >= least).select("pair"), "frequent-pairs")
     size = min(MOST_BITS, 1 << max(10, (pairs.count() * PAIR_BITS).bit_length()))
-    places = pairs.select(F.expr(f"shiftright(pair & {size - 1}, 3)").alias("byte"), F.expr("shiftleft(1, cast(pair & 7 as int))").alias("bits"))
-    found = places.groupBy("byte").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bits = np.zeros(size // 8, np.uint8)
-    bits[np.asarray(found.column("byte"))] = np.asarray(found.column("bits")).astype(np.uint8)
-    return bits
+    places = pairs.select(F.expr(f"shiftright(pair & {size - 1}, 6)").alias("word"), F.expr("shiftleft(1L, cast(pair & 63 as int))").alias("bits"))
+    found = places.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(size // 64, "<i8")
+    words[np.asarray(found.column("word"))] = np.asarray(found.column("bits"))
+    return words.view(np.uint8)
 
 
 def part(phrase: Column, start: Column | int, count: Column) -> Column:
