@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.llm.bpe import read_tokenizer
+from estatelens.llm.bpe import byte_signs, read_tokenizer
 from estatelens.llm.common import slices, whole_text
 from estatelens.llm.words import WORDS_KEPT, Ragged, WordNumbers
 
 #: A shard is closed once it holds so many ids.
 SHARD_IDS = 4_000_000
-#: Pairs replaced in a round at most, and how often a pair must occur.
-SLOT_BITS, LEAST_PAIRS = 14, 16
-#: Replacement ends when a round removes less than this part of the symbols.
-LEAST_GAIN = 0.04
+#: Texts whose words are looked up together.
+TEXTS_AT_ONCE = 1024
+#: Size of the table that finds the pairs to replace: 2 to this power.
+SLOT_BITS = 18
+#: A rule takes as much room as so many symbols; rarer pairs stay.
+LEAST_PAIRS = 5
+
+#: Words of ASCII and of Latin letters whose composition and lower case are one sign, and how the vocabulary cuts them.
+PLAIN_WORD = re.compile("[\x00-\x7f\u00c0-\u012f\u0131-\u0148\u014a-\u017e]*")
+PLAIN_PIECES = re.compile(
+    "\n|'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u017e]+|[0-9]|[^\t-\r a-z0-9\u00df-\u00f6\u00f8-\u017e]+"
+)
 
 SHARDS = (
     "part long, piece long, n_ids long, vocabulary long, doc_ids binary, no_id binary, doc_symbols binary, doc_tokens binary,"
@@ -29,40 +39,63 @@ SHARDS = (
 )
 
 
-def slot(pairs: np.ndarray) -> np.ndarray:
-    return pairs * np.int64(0x1E3779B97F4A7C15) >> np.int64(64 - SLOT_BITS) & np.int64((1 << SLOT_BITS) - 1)
-
-
 def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Replace frequent pairs by new symbols, round by round.
+    """Replace frequent pairs by new symbols until no pair occurs ``LEAST_PAIRS`` times.
 
     Returns the symbols left and the rules: the pair behind each symbol from
-    ``vocabulary`` on. A round replaces all pairs that occur ``LEAST_PAIRS``
-    times, one for each slot of a small table that makes finding them cheap.
-    No pair starts with ``end_id``, so documents begin at whole symbols.
+    ``vocabulary`` on. A round replaces many kinds of pairs: where pairs overlap, the
+    more frequent kind wins, and in a row of one kind every other pair. A kind that was
+    too rare once stays so, so later rounds only look at pairs with a new symbol and at
+    those that lost. No pair starts with the end of a document, so documents begin at
+    whole symbols.
     """
-    symbols, rules = ids.astype(np.int64), [np.zeros((0, 2), np.int64)]
-    fresh = vocabulary
-    while len(symbols) > 1:
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        ordered = np.sort(pairs[symbols[:-1] != end_id])
+    symbols, rules, fresh = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], vocabulary
+    closing = symbols == end_id
+    open_pairs = ~closing
+    while len(symbols):
+        open_pairs[-1] = False
+        at = np.flatnonzero(open_pairs)
+        pairs = symbols[at] << 32 | symbols[at + 1]
+        ordered = np.sort(pairs)
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         counts = np.diff(np.append(starts, len(ordered)))
-        often = counts >= LEAST_PAIRS
-        frequent = ordered[starts[often]][np.argsort(counts[often], kind="stable")]
-        chosen = np.full(1 << SLOT_BITS, -1)
-        chosen[slot(frequent)] = frequent  # the most frequent one of a slot comes last and stays
-        numbers = np.cumsum(chosen >= 0) - 1
-        at = np.flatnonzero(chosen[slot(pairs)] == pairs)
-        # Of pairs that overlap in a row, every other one is replaced.
-        runs = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        within = np.arange(len(at)) - np.repeat(runs, np.diff(np.append(runs, len(at))))
-        at = at[within % 2 == 0]
-        if len(at) < LEAST_GAIN * len(symbols):
+        order = np.flatnonzero(counts >= LEAST_PAIRS)
+        order = order[np.argsort(counts[order], kind="stable")]
+        kinds, counts = ordered[starts[order]], counts[order]
+        if not len(kinds):
             break
-        symbols[at] = fresh + numbers[slot(pairs[at])]
-        symbols = np.delete(symbols, at + 1)
-        found = chosen[chosen >= 0]
+        # Kinds are found by a small table; of those that share a place the most frequent is taken, the others wait.
+        mix = np.int64(0x1E3779B97F4A7C15 + 2 * fresh)
+        place = lambda p: p * mix >> np.int64(64 - SLOT_BITS) & np.int64((1 << SLOT_BITS) - 1)
+        table = np.zeros(1 << SLOT_BITS, np.int32)
+        table[place(kinds)] = np.arange(1, len(kinds) + 1)
+        rank = table[place(pairs)]
+        open_pairs[at[rank == 0]] = False
+        known = (rank > 0) & (kinds[rank - 1] == pairs)
+        at, rank = at[known], rank[known]
+        kind = rank - 1
+        ranks = np.zeros(len(symbols) + 1, np.int32)
+        ranks[at] = rank
+        wins = (rank >= ranks[at - 1]) & (rank >= ranks[at + 1])
+        unbeaten = np.bincount(kind[wins], minlength=len(kinds)) == counts
+        winner, kind_won = at[wins], kind[wins]
+        runs = np.flatnonzero(np.diff(winner, prepend=-2) != 1)
+        within = np.arange(len(winner)) - np.repeat(runs, np.diff(np.append(runs, len(winner))))
+        winner, kind_won = winner[within % 2 == 0], kind_won[within % 2 == 0]
+        replaced = np.bincount(kind_won, minlength=len(kinds)) >= LEAST_PAIRS
+        # A kind that only overlaps itself and is still too rare is done.
+        open_pairs[at[(unbeaten & ~replaced)[kind]]] = False
+        here = replaced[kind_won]
+        winner, kind_won = winner[here], kind_won[here]
+        symbols[winner] = fresh + (np.cumsum(replaced) - 1)[kind_won]
+        closing[winner] = closing[winner + 1]
+        open_pairs[winner] = True
+        open_pairs[winner[winner > 0] - 1] = True
+        stays = np.ones(len(symbols), bool)
+        stays[winner + 1] = False
+        symbols, closing, open_pairs = symbols[stays], closing[stays], open_pairs[stays]
+        open_pairs &= ~closing
+        found = kinds[replaced]
         rules.append(np.stack([found >> 32, found & 0xFFFFFFFF], 1))
         fresh += len(found)
     return symbols, np.concatenate(rules)
@@ -81,16 +114,25 @@ def expansion_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:
     return lengths[vocabulary:]
 
 
+def expansions(rules: np.ndarray, vocabulary: int) -> Ragged:
+    """The ids behind every symbol, those of the vocabulary first."""
+    table = Ragged(np.int64)
+    table.append(np.arange(vocabulary), np.ones(vocabulary, np.int64))
+    table.starts, table.sizes = (np.append(x, np.zeros(len(rules), np.int64)) for x in (table.starts, table.sizes))
+    todo = np.arange(len(rules))
+    while len(todo):
+        sizes = table.sizes[rules[todo]]
+        known = (sizes > 0).all(1)
+        sizes, at = sizes[known].sum(1), vocabulary + todo[known]
+        table.starts[at], table.sizes[at] = len(table.values) + np.cumsum(sizes) - sizes, sizes
+        table.values = np.concatenate([table.values, table.take(rules[todo[known]].ravel())])
+        todo = todo[~known]
+    return table
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarray:
     """The ids behind ``symbols``."""
-    while (inner := symbols >= vocabulary).any():
-        starts = np.cumsum(1 + inner) - (1 + inner)
-        wider = np.empty(len(symbols) + int(inner.sum()), np.int64)
-        wider[starts[~inner]] = symbols[~inner]
-        left, right = rules[symbols[inner] - vocabulary].T
-        wider[starts[inner]], wider[starts[inner] + 1] = left, right
-        symbols = wider
-    return symbols
+    return expansions(rules, vocabulary).take(symbols)
 
 
 def pack(symbols: np.ndarray) -> bytes:
@@ -105,27 +147,83 @@ def unpack(data: bytes) -> np.ndarray:
 
 class WordEncoder:
     """The tokenizers library with memory: blanks separate words for good in
-    vocabularies that drop white space, so each distinct word is encoded once."""
+    vocabularies that drop white space, so each distinct word is encoded once.
+
+    Most of the library's time goes into preparing a text. Words of plain Latin
+    letters, where lower case and composed letters are beyond doubt, are cut
+    here as the vocabulary's own pattern does, and the library merges each
+    distinct piece once. All other words it encodes as they are.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer, self.merger = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        self.merger.normalizer = self.merger.pre_tokenizer = None
+        for library in (self.tokenizer, self.merger):
+            library.no_truncation()
+            library.no_padding()
+        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        tokens = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for t, i in tokens.items() if t.endswith("</w>")]] = True
+        self.signs = {byte: sign for sign, byte in byte_signs().items()}
         self.words, self.ids = WordNumbers(), Ragged(np.int32)
-
-    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.words) > WORDS_KEPT:
-            self.words, self.ids = WordNumbers(), Ragged(np.int32)
-        rows = [self.words.numbers(t.replace("\n", " ").split(" ")) for t in texts]
-        new, self.words.new = self.words.new, []
+        self.pieces, self.piece_ids = WordNumbers(), Ragged(np.int32)
+
+    def merged(self, pieces: list[str]) -> Ragged:
+        """Ids of pieces of plain Latin letters. The library takes them as one text
+        that is cut already; the last id of a piece is one that ends words."""
+        signs = [p.encode().decode("latin-1").translate(self.signs) for p in pieces]
+        ids = np.array(self.merger.encode(signs, is_pretokenized=True, add_special_tokens=False).ids, np.int32)
+        made = Ragged(np.int32)
+        made.append(ids, np.diff(np.flatnonzero(self.ends_word[ids]) + 1, prepend=0))
+        return made
+
+    def plain_ids(self, words: list[str]) -> Ragged:
+        """Ids of words of plain Latin letters, put together from those of their pieces."""
+        cut = self.pieces.numbers(PLAIN_PIECES.findall("\n".join(words).lower() + "\n"))
+        new, self.pieces.new = self.pieces.new, []
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            sizes = np.array([len(i) for i in found])
-            self.ids.append(np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum())), sizes)
-        return [self.ids.take(row) for row in rows]
+            found = self.merged(new)
+            self.piece_ids.append(found.values, found.sizes)
+        last = cut == self.pieces["\n"]
+        inner = np.where(last, 0, self.piece_ids.sizes[cut])
+        made = Ragged(np.int32)
+        made.append(self.piece_ids.take(cut[~last]), np.diff(np.cumsum(inner)[last], prepend=0))
+        return made
+
+    def learn(self) -> None:
+        new, self.words.new = self.words.new, []
+        if not new:
+            return
+        plain = np.array([PLAIN_WORD.fullmatch(w) is not None for w in new])
+        if any(s in "\n".join(new) for s in self.special):
+            plain &= [not any(s in w for s in self.special) for w in new]
+        parts = [self.plain_ids([w for w, p in zip(new, plain) if p])] if plain.any() else []
+        if not plain.all():
+            others = self.tokenizer.encode_batch_fast([w for w, p in zip(new, plain) if not p], add_special_tokens=False)
+            parts.append(Ragged.of((np.array(e.ids, np.int32) for e in others), np.int32))
+        both = Ragged(np.int32)
+        for part in parts:
+            both.append(part.values, part.sizes)
+        back = np.argsort(np.argsort(~plain, kind="stable"))
+        self.ids.append(both.take(back), both.sizes[back])
+
+    def encode_batch(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text. Arrow finds the distinct words of the batch, so only these are looked up one by one."""
+        if len(self.words) > WORDS_KEPT // 4:  # cheap to put together again from their pieces
+            self.words, self.ids = WordNumbers(), Ragged(np.int32)
+        if len(self.pieces) > WORDS_KEPT:
+            self.pieces, self.piece_ids = WordNumbers(), Ragged(np.int32)
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        distinct = split.values.dictionary_encode()
+        numbers = self.words.numbers(distinct.dictionary.to_pylist())[np.asarray(distinct.indices)]
+        self.learn()
+        sizes = np.append(0, np.cumsum(self.ids.sizes[numbers]))
+        ids, ends = self.ids.take(numbers), sizes[np.asarray(split.offsets)]
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @cache
@@ -165,8 +263,8 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2, tokenizer: st
         encoder, part, piece = word_encoder(vocabulary.value), TaskContext.get().partitionId(), 0
         size = encoder.tokenizer.get_vocab_size()
         doc_ids, rows, held = [], [], 0
-        for batch in slices(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_batch(batch.column("text").to_pylist())):
+        for batch in slices(batches, TEXTS_AT_ONCE):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_batch(batch.column("text"))):
                 doc_ids.append(doc_id), rows.append(np.append(ids, np.int32(end_id)))
                 held += len(rows[-1])
                 if held >= SHARD_IDS:
@@ -190,6 +288,7 @@ class Shard:
         self.rules, self.symbols = unpack(row["rules"]).reshape(-1, 2), unpack(row["symbols"])
         self.lengths, self.tokens = number("lengths"), number("doc_tokens")
         self.ends = np.cumsum(number("doc_symbols"))
+        self.expansions = expansions(self.rules, self.vocabulary)
 
     def document(self, place: int, start: int = 0, stop: int | None = None) -> np.ndarray:
         """Ids from ``start`` up to ``stop`` of the document at ``place``; only
@@ -199,11 +298,11 @@ class Shard:
         ends = np.cumsum(np.append(np.ones(self.vocabulary, np.int64), self.lengths)[symbols])
         first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
         skipped = start - (int(ends[first - 1]) if first else 0)
-        return expand(symbols[first:last], self.rules, self.vocabulary)[skipped:skipped + stop - start]
+        return self.expansions.take(symbols[first:last])[skipped:skipped + stop - start]
 
     def documents(self) -> list[np.ndarray]:
         """Ids of all documents in order."""
-        return np.split(expand(self.symbols, self.rules, self.vocabulary), np.cumsum(self.tokens)[:-1])
+        return np.split(self.expansions.take(self.symbols), np.cumsum(self.tokens)[:-1])
 
 
 def read_token_files(shards: DataFrame) -> DataFrame:

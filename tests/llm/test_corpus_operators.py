@@ -9,13 +9,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from estatelens.llm import passage_dedup, token_files
-from estatelens.llm.bpe import encode_documents
+from estatelens.llm.bpe import encode_documents, read_tokenizer
 from estatelens.llm.common import with_row_id
 from estatelens.llm.components import connected_components
 from estatelens.llm.exact_dedup import CountingQuotientFilter, drop_exact_duplicates, exact_duplicates
@@ -313,3 +314,30 @@ def test_copied_examples_are_told_from_mirrored_credentials(spark, tmp_path):
     assert len(rows) == len(texts)
     for r in rows:
         assert (r.spans, r.n_owned, r.n_copied) == (("owned:4:31", 1, 0) if r.doc_id < 100 else ("copied:0:27", 0, 1))
+
+
+def test_pairs_are_replaced_until_none_is_worth_its_rule():
+    choose, end = np.random.default_rng(7), 2
+    phrases = [choose.integers(3, 40, choose.integers(2, 30)) for _ in range(60)]
+    ids = np.concatenate([np.append(phrases[i], [end] if i % 3 else []) for i in choose.integers(0, 60, 4000)] + [np.full(3001, 5), [end]]).astype(np.int64)
+    symbols, rules = token_files.compress(ids, 50, end)
+    assert (token_files.expand(symbols, rules, 50) == ids).all()
+    rows = token_files.expansions(rules, 50)
+    assert (rows.sizes[50:] == token_files.expansion_lengths(rules, 50)).all() and rows.sizes.max() > 16
+    # A document's end is the last id of its symbol, and what is left occurs less often than a rule costs.
+    inner = [rows.take(np.array([s]))[:-1] for s in range(50, 50 + len(rules))]
+    assert not any((r == end).any() for r in inner)
+    last = rows.values[rows.starts[symbols] + rows.sizes[symbols] - 1]
+    left = [pair for pair, closes in zip(zip(symbols[:-1].tolist(), symbols[1:].tolist()), last[:-1] == end) if not closes and pair[0] != pair[1]]
+    assert max(map(left.count, set(left)), default=0) < token_files.LEAST_PAIRS
+
+
+def test_encoder_equals_the_library_on_odd_words():
+    """Made-up words of signs that lower case, composition and white space treat in special ways."""
+    encoder = token_files.WordEncoder(read_tokenizer("word_bpe_49k.json"))
+    choose = random.Random(3)
+    signs = "aAbZz'sStTmMdDlL019.,!?-_\t\r\x0b\x0c\x1c\x1f\x00  \n\u0085 éÉÀß×÷ÿŸİıŉſǅΣσςΑ的́̈ﬁ²½Å"
+    texts = ["".join(choose.choices(signs, k=choose.randint(0, 30))) for _ in range(20_000)] + ["a<|endoftext|>b", "<|startoftext|>", "<|endoftext|", "", "ΑΣ ΑΣ."]
+    expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    found = [ids.tolist() for start in (0, 9000, 18_000) for ids in encoder.encode_batch(pa.array(texts[start:start + 9000]))]
+    assert found == expected
