@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.llm.common import slices, stored, whole_text, with_row_id, without_rows
+from estatelens.llm.common import free_name, slices, stored
 from estatelens.llm.words import WORDS_KEPT, WordNumbers
 
 #: Runs of letters, which signs such as "²" or "Ⅷ" are not; a longer run is read in parts.
@@ -152,25 +152,14 @@ def fit(docs: DataFrame, segmenter: Segmenter) -> tuple[list[str], np.ndarray]:
     return languages, weights / weights.sum(0) if languages else weights
 
 
-def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | None = None) -> DataFrame:
-    """Predict the language of each whole text.
-
-    A word's probability in a language is the sum, over all ways to cut it into
-    pieces of a fixed public vocabulary, of the product of the pieces'
-    probabilities. These come from one expectation step over about
-    ``SAMPLE_PER_LANGUAGE`` distinct texts of each language at most, by hash, out of those
-    where ``learn_from`` holds. A text's score is the posterior probability of
-    its likeliest language, all languages being alike likely beforehand.
-
-    Returns one row per row of ``docs`` (``doc_id``, ``text``, ``lang``; a table
-    read from storage): row_id, doc_id, lang_pred, score, and has_letters. Null
-    texts, texts without a letter, and all texts if there is nothing to learn
-    from, get ``und`` with score 0. Further columns are ignored. ``vocabulary`` is a rank
-    file, by default one from the folder TOKENIZER_DIR names.
-    """
+def predictions(rows: DataFrame, keep: list[str], docs: DataFrame, vocabulary: str | None) -> tuple[DataFrame, list[str]]:
+    """The columns ``keep`` of ``rows`` with the predicted language, its posterior
+    probability and whether the text has a letter, learned from ``docs``. Also returns
+    the names of the new columns, which no kept column has."""
     segmenter = Segmenter(public_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
-    languages, weights = fit(docs.where(learn_from).select("text", "lang"), segmenter)
+    languages, weights = fit(docs.select("text", "lang"), segmenter)
     model = docs.sparkSession.sparkContext.broadcast((languages, segmenter, weights))
+    added = [free_name(rows, name) for name in ("lang_pred", "score", "has_letters")]
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, segmenter, weights = model.value
@@ -178,7 +167,7 @@ def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | No
         for batch in slices(batches):
             if len(words) > WORDS_KEPT:
                 words, known = WordNumbers(), known[:0]
-            rows = [words.numbers(LETTERS.findall(t.lower())) for t in batch.column("text").to_pylist()]
+            rows = [words.numbers(LETTERS.findall((t or "").lower())) for t in batch.column("text").to_pylist()]
             new, words.new = words.new, []
             parts = [segmenter.log_probability(new[i:i + 5000], weights) for i in range(0, len(new), 5000)]
             known = np.concatenate([known, *parts])
@@ -190,18 +179,42 @@ def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | No
                 total = known[row].sum(0)
                 names.append(languages[best := int(total.argmax())])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row_id"), batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array([len(row) > 0 for row in rows], pa.bool_())],
-                ["row_id", "doc_id", "lang_pred", "score", "has_letters"],
-            )
+            made = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array([len(row) > 0 for row in rows], pa.bool_())]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), *made], [*keep, *added])
 
-    rows = with_row_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-    return rows.mapInArrow(predicted, "row_id long, doc_id long, lang_pred string, score double, has_letters boolean")
+    schema = rows.select(*[f"`{c}`" for c in keep]).schema
+    for name, kind in zip(added, ("string", "double", "boolean")):
+        schema = schema.add(name, kind)
+    return rows.mapInArrow(predicted, schema), added
+
+
+def identify_languages(docs: DataFrame, learn_from: Column, vocabulary: str | None = None) -> DataFrame:
+    """Predict the language of each whole text.
+
+    A word's probability in a language is the sum, over all ways to cut it into
+    pieces of a fixed public vocabulary, of the product of the pieces'
+    probabilities. These come from one expectation step over about
+    ``SAMPLE_PER_LANGUAGE`` distinct texts of each language at most, by hash, out of those
+    where ``learn_from`` holds. A text's score is the posterior probability of
+    its likeliest language, all languages being alike likely beforehand.
+
+    Returns one row per row of ``docs`` (``doc_id``, ``text``, ``lang``): doc_id,
+    lang_pred, score, and has_letters. Null texts, texts without a letter, and all
+    texts if there is nothing to learn from, get ``und`` with score 0. An empty table
+    gives an empty result. Further columns are ignored. ``vocabulary`` is a rank file, by
+    default one from the folder TOKENIZER_DIR names.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return predictions(rows, ["doc_id"], docs.where(learn_from), vocabulary)[0]
 
 
-def drop_unidentified(docs: DataFrame, learn_from: Column, vocabulary: str | None = None) -> DataFrame:
-    """``docs`` without the texts that are in no language, which are those without a letter.
+def with_language(docs: DataFrame, learn_from: Column, vocabulary: str | None = None) -> DataFrame:
+    """``docs`` with a missing ``lang`` filled by the prediction, and without the
+    texts that are in no language, which are those without a letter.
 
-    A text that is ``und`` only because there was nothing to learn from stays.
+    A text for which nothing could be learned stays, with its ``lang`` missing. All
+    columns are kept, whatever their names; an empty table stays empty.
     """
-    return without_rows(docs, identify_languages(docs, learn_from, vocabulary).where("lang_pred = 'und' and not has_letters"))
+    found, (predicted, score, has_letters) = predictions(docs, docs.columns, docs.where(learn_from), vocabulary)
+    known = F.when(F.col(predicted) != "und", F.col(predicted))
+    return found.where(F.col(has_letters)).withColumn("lang", F.coalesce("lang", known)).drop(predicted, score, has_letters)

@@ -21,7 +21,9 @@ EPOCHS = 5
 #: Patterns found in fewer labelled documents are not learned from.
 LEAST_DOCUMENTS = 3
 #: FTRL-proximal: step size, its damping, and the penalties on size and square of weights.
-ALPHA, BETA, L1, L2 = 1.0, 1.0, 3.0, 0.1
+ALPHA, BETA, L1, L2 = 3.0, 1.0, 8.0, 0.1
+#: Toxic texts are rarer: each counts as the ratio of other to toxic ones, to this power.
+BALANCE = 0.5
 #: Odd factors that mix the hashes of neighbouring words.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -83,11 +85,13 @@ def fit_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Per weight: FTRL's shifted sum of slopes, the root of the sum of their squares, and the weight these give.
     z, root, weights = np.zeros((3, len(learned)))
     order = np.random.default_rng(5)
+    toxic = sum(labels)
+    counts_as = [1.0, (max(len(labels) - toxic, 1) / max(toxic, 1)) ** BALANCE]
     for _ in range(EPOCHS):
         for i in order.permutation(len(labels)):
             at = rows[i]
             w, before = weights[at], root[at]
-            slope = 1 / (1 + np.exp(-min(max(w.sum(), -35), 35))) - labels[i]
+            slope = counts_as[labels[i]] * (1 / (1 + np.exp(-min(max(w.sum(), -35), 35))) - labels[i])
             after = np.sqrt(before * before + slope * slope)
             shifted = z[at] + slope - (after - before) / ALPHA * w
             z[at], root[at] = shifted, after

@@ -20,7 +20,7 @@ from estatelens.llm.bpe import encode_documents, read_tokenizer
 from estatelens.llm.common import with_row_id
 from estatelens.llm.components import connected_components
 from estatelens.llm.exact_dedup import CountingQuotientFilter, drop_exact_duplicates, exact_duplicates
-from estatelens.llm.language_id import Segmenter, drop_unidentified, fit, identify_languages
+from estatelens.llm.language_id import Segmenter, fit, identify_languages, with_language
 from estatelens.llm.queries import document_secrets
 from estatelens.llm.secret_scan import listed, scan_secrets
 from estatelens.llm.simhash import drop_near_duplicates, near_duplicates
@@ -189,15 +189,18 @@ def test_words_are_cut_in_all_ways_into_pieces_of_any_length():
 
 def test_languages(spark, docs, no_docs, tmp_path):
     sounds = {"one": "tha ing ow ck ee", "two": "sch ung ei tz ü", "three": "ção nh ão lh que"}
-    rows = [(i, prose(i, 12, s), name) for i in range(90) for name, s in sounds.items()]
+    rows = [(i + 90 * k, prose(i, 12, s), name) for i in range(90) for k, (name, s) in enumerate(sounds.items())]
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "d"))
     known = spark.read.parquet(str(tmp_path / "d"))
-    found = identify_languages(known, F.col("doc_id") % 3 > 0).join(with_row_id(known).select("row_id", "lang"), "row_id")
+    found = identify_languages(known, F.col("doc_id") % 3 > 0).join(known.select("doc_id", "lang"), "doc_id")
     held_out = found.where("doc_id % 3 = 0").select("lang", "lang_pred", "score").collect()
     assert len(held_out) == 90 and all(r.lang == r.lang_pred and 0 <= r.score <= 1 for r in held_out)
     rows = identify_languages(docs, F.lit(True)).collect()
     assert len(rows) == len(odd_texts()) and sum(r.lang_pred == "und" for r in rows) == 5
-    assert drop_unidentified(docs, F.lit(True)).count() == len(rows) - 5
+    kept = with_language(docs, F.lit(True))
+    assert kept.columns == docs.columns and {r.row_id for r in kept.collect()} == {"clash"}
+    assert kept.count() == len(rows) - 5 and kept.where("lang is null").count() == 0
+    assert with_language(no_docs, F.lit(True)).count() == 0
     assert identify_languages(no_docs, F.lit(True)).count() == 0
 
 
@@ -214,7 +217,7 @@ def test_texts_stay_when_no_language_can_be_learned(spark, tmp_path, labelled):
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "d"))
     docs = spark.read.parquet(str(tmp_path / "d"))
     assert {r.lang_pred for r in identify_languages(docs, F.lit(True)).collect()} == {"und"}
-    assert {r.doc_id for r in drop_unidentified(docs, F.lit(True)).collect()} == set(range(5))
+    assert {r.doc_id for r in with_language(docs, F.lit(True)).collect()} == set(range(5))
 
 
 def test_toxicity(spark, docs, no_docs):
