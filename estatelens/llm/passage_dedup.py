@@ -20,6 +20,8 @@ BATCH_BITS = 7
 CROWDED = 1000
 #: Text behind one slice of the stretches, and the least number of slices.
 SLICE_BYTES, LEAST_SLICES = 16 << 20, 16
+#: An anchor in this share of all documents is common. One in so many batches is looked at to find these.
+COMMON, ONE_IN = 0.02, 16
 #: Texts are read in pieces of so many windows.
 PIECE = 1 << 20
 
@@ -106,7 +108,7 @@ def sent(rows: list[tuple]) -> pa.RecordBatch:
 class Batch:
     """Some documents, their stretches, and the order in which these are sent to slices."""
 
-    def __init__(self, table: pa.Table, length: int, slices: int):
+    def __init__(self, table: pa.Table, length: int, slices: int, common: np.ndarray):
         self.row_ids, self.doc_ids = (np.asarray(table.column(c)) for c in ("row_id", "doc_id"))
         self.texts = [np.frombuffer(t, np.uint8) for t in table.column("data").to_pylist()]
         self.length, self.slices = length, slices
@@ -116,6 +118,7 @@ class Batch:
         slice_ = (anchor >> np.uint64(48)) % np.uint64(slices)
         order = np.argsort(slice_, kind="stable")
         self.place, self.anchor, self.content, self.slice = self.place[order], anchor[order], content[order], slice_[order].astype(np.int64)
+        self.filed = np.flatnonzero(~np.isin(self.anchor, common))
         self.first, self.count = first[order].astype(np.int64), count[order].astype(np.int64)
 
     def by_slice(self, slice_: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -152,12 +155,32 @@ class Batch:
         return place, start, parcels
 
 
-def file_stretches(batches: Iterator[pa.RecordBatch], length: int, slices: int) -> Iterator[pa.RecordBatch]:
+def count_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Anchors that several documents of a batch have, and in how many they are."""
+    for _, table in groups(batches, "batch"):
+        found = [np.unique(stretches(np.frombuffer(t, np.uint8), length)[0]) for t in table.column("data").to_pylist()]
+        anchors, documents = np.unique(np.concatenate(found), return_counts=True)
+        several = documents > 1
+        yield pa.RecordBatch.from_arrays([pa.array(anchors[several].view(np.int64)), pa.array(documents[several])], ["anchor", "documents"])
+
+
+def common_anchors(texts: DataFrame, length: int, share: float, one_in: int) -> np.ndarray:
+    """Anchors in at least this share of the documents, by a sample of batches.
+    There are at most as many as a document has anchors, divided by ``share``."""
+    sample = texts.where(F.pmod(F.xxhash64("batch"), F.lit(one_in)) == 0)
+    counts = sample.mapInArrow(partial(count_anchors, length=length), "anchor long, documents long")
+    least = max(2, share * sample.count())
+    found = counts.groupBy("anchor").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least).select("anchor").toPandas()
+    return np.sort(found["anchor"].to_numpy(np.int64).view(np.uint64))
+
+
+def file_stretches(batches: Iterator[pa.RecordBatch], length: int, slices: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for number, table in groups(batches, "batch"):
-        batch = Batch(table, length, slices)
+        batch = Batch(table, length, slices, common)
         ids = batch.doc_ids[batch.place]
         yield sent([
-            (number, 0, s, None, None, planes(batch.anchor[at], 6) + planes(batch.content[at]) + planes(ids[at])) for s, at in batch.by_slice(batch.slice)
+            (number, 0, s, None, None, planes(batch.anchor[at], 6) + planes(batch.content[at]) + planes(ids[at]))
+            for s, at in ((s, batch.filed[part]) for s, part in batch.by_slice(batch.slice[batch.filed]))
         ])
 
 
@@ -185,16 +208,20 @@ def mark_stretches(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa
         yield sent([(b, 0, slice_, None, None, m.tobytes()) for b, m in zip(table.column("batch").to_pylist(), parts)])
 
 
-def with_marks(table: pa.Table, length: int, slices: int) -> tuple[Batch, np.ndarray, np.ndarray]:
-    """A batch, the marks of its stretches, and the answers for its windows."""
+def with_marks(table: pa.Table, length: int, slices: int, common: np.ndarray) -> tuple[Batch, np.ndarray, np.ndarray]:
+    """A batch, the marks of its stretches, and the answers for its windows. Stretches
+    with a common anchor weren't filed; their windows are always spread and compared."""
     kind = np.asarray(table.column("kind"))
     joined = lambda k: np.frombuffer(b"".join(table.filter(pa.array(kind == k)).column("data").to_pylist()), np.uint8)
-    return Batch(table.filter(pa.array(kind == TEXT)), length, slices), joined(0), joined(1)
+    batch = Batch(table.filter(pa.array(kind == TEXT)), length, slices, common)
+    marks = np.full(len(batch.anchor), COMPARE_CROWDED, np.uint8)
+    marks[batch.filed] = joined(0)
+    return batch, marks, joined(1)
 
 
-def send_windows(batches: Iterator[pa.RecordBatch], length: int, slices: int) -> Iterator[pa.RecordBatch]:
+def send_windows(batches: Iterator[pa.RecordBatch], length: int, slices: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for number, table in groups(batches, "batch"):
-        batch, marks, _ = with_marks(table, length, slices)
+        batch, marks, _ = with_marks(table, length, slices, common)
         parcels = batch.windows(marks)[2]
         yield sent([
             (number, 1, s, i, len(ids), planes(ids) + planes(sizes) + data.tobytes()) for i, (s, ids, sizes, data, _) in enumerate(parcels)
@@ -240,9 +267,9 @@ def compare_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         ])
 
 
-def cut_texts(batches: Iterator[pa.RecordBatch], length: int, slices: int) -> Iterator[pa.RecordBatch]:
+def cut_texts(batches: Iterator[pa.RecordBatch], length: int, slices: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for _, table in groups(batches, "batch"):
-        batch, marks, answers = with_marks(table, length, slices)
+        batch, marks, answers = with_marks(table, length, slices, common)
         place, start, parcels = batch.windows(marks)
         covered, at = np.zeros(len(place), bool), 0
         for _, _, sizes, _, windows in parcels:
@@ -281,7 +308,7 @@ def cut_texts(batches: Iterator[pa.RecordBatch], length: int, slices: int) -> It
         )
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWDED) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWDED, common: float = COMMON, one_in: int = ONE_IN) -> DataFrame:
     """Cut out every byte within a string of ``length`` bytes that also starts in
     a document with a smaller doc_id. Strings are judged on the input.
 
@@ -290,7 +317,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CRO
     has as a whole need no more work. The other windows of anchors that several
     documents share are compared byte by byte, in the order that a suffix array
     of them has; with more than ``crowd`` stretches, an anchor's windows are
-    spread over all tasks. Texts move in batches; only marks come back to them.
+    spread over all tasks. Anchors in ``common`` of all documents, such as those of a
+    licence line, go this way without being filed, so no task gathers what a large part
+    of the corpus shares; which anchors these are is judged by one in ``one_in`` batches
+    and changes no result. Texts move in batches; only marks come back to them.
 
     Returns one row per row of ``docs`` (``doc_id``, ``text``; a table read from
     storage): row_id, doc_id, n_bytes, removed (start and end of each cut, in
@@ -308,7 +338,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CRO
     def gathered(df: DataFrame, by: str, *then: str | Column) -> DataFrame:
         return df.repartition(by).sortWithinPartitions(by, *then)
 
-    step = {"length": length, "slices": slices}
+    step = {"length": length, "slices": slices, "common": common_anchors(texts, length, common, one_in)}
     filed = texts.mapInArrow(partial(file_stretches, **step), ROWS)
     marks = stored(gathered(filed, "slice", "batch").mapInArrow(partial(mark_stretches, crowd=crowd), ROWS), "passage-marks")
     in_order = ("kind", F.when(F.col("kind") == 0, F.col("slice")), "row_id")

@@ -257,8 +257,8 @@ def test_token_files(spark, docs, no_docs, tmp_path):
     assert token_files.read_token_files(spark.read.schema(token_files.SHARDS).parquet(str(tmp_path / "none"))).count() == 0
 
 
-@pytest.mark.parametrize("crowd", [1000, 0])
-def test_repeated_passages(docs, no_docs, crowd):
+@pytest.mark.parametrize("crowd, one_in", [(1000, 16), (0, 16), (1000, 1)])
+def test_repeated_passages(docs, no_docs, crowd, one_in):
     texts = [(-math.inf if r[0] is None else r[0], (r[1] or "").encode()) for r in odd_texts()]
     first: dict[bytes, float] = {}
     for doc_id, text in sorted(texts, key=lambda r: r[0]):
@@ -270,12 +270,24 @@ def test_repeated_passages(docs, no_docs, crowd):
         for i in range(len(text) - 49):
             gone[i:i + 50] |= first[text[i:i + 50]] < doc_id
         want.append((str(None if doc_id == -math.inf else doc_id), len(text), np.frombuffer(text, np.uint8)[~gone].tobytes()))
-    rows = passage_dedup.remove_repeated_passages(docs, crowd=crowd).collect()
+    rows = passage_dedup.remove_repeated_passages(docs, crowd=crowd, one_in=one_in).collect()
     assert sorted((str(r.doc_id), r.n_bytes, bytes(r.kept)) for r in rows) == sorted(want)
     assert all(r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.removed) for r in rows)
     assert passage_dedup.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_passage_in_a_third_of_all_documents_is_not_filed_in_one_place(spark):
+    """Made-up documents, every third with one notice."""
+    notice = prose(1, 40)
+    rows = [(i // 128, i, i, (prose(i + 9, 30) + (f" {notice} " if i % 3 == 0 else " ") + prose(i + 5000, 30)).encode()) for i in range(1200)]
+    texts = spark.createDataFrame(rows, "batch long, row_id long, doc_id long, data binary").repartition(3, "batch").sortWithinPartitions("row_id")
+    common = passage_dedup.common_anchors(texts, 50, 0.02, 1)
+    table = pa.table({"row_id": [r[1] for r in rows], "doc_id": [r[2] for r in rows], "data": [r[3] for r in rows]})
+    batch = passage_dedup.Batch(table, 50, 16, common)
+    most = lambda anchors: np.unique(anchors, return_counts=True)[1].max()
+    assert most(batch.anchor) >= 400 and most(batch.anchor[batch.filed]) < 0.02 * len(rows) < len(batch.filed)
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(size=8).round(1).tolist()) for i in range(120)]
