@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.operators.derive import removal_date
+from estatelens.operators.derive import date_order, removal_date
 
 LIKE = ["settlement", "rooms"]
-#: Places a listing id apart from its neighbour in the order of removals.
-_ID_SPAN = "18446744073709551616"
 
 
 def last_removals(listings: DataFrame) -> DataFrame:
     """Each flat's last removed listing with a price: the latest removal date,
     ties to the larger listing id.
 
-    Date and id form one exact number, so that a flat advertised very often is
-    combined before the shuffle by a hash aggregate."""
+    A flat advertised very often is combined before the shuffle."""
     removed = listings.where("exposure_days is not null and price is not null")
-    day = F.datediff(removal_date(), F.lit("0001-01-01").cast("date")).cast("decimal(38,0)")
-    order = (day * F.expr(f"cast({_ID_SPAN} as decimal(20,0))") + F.col("listing_id")).cast("decimal(38,0)")
+    order = date_order(removal_date())
     latest = lambda c: F.max_by(c, order)
     return removed.groupBy("flat_id", *LIKE, "area_m2").agg(
         latest(removal_date()).alias("removed_date"), latest("listing_id").alias("comparable_id"), latest("price").alias("price")

@@ -770,6 +770,62 @@ SELECT settlement, CAST(sum(c) AS BIGINT) AS n,
            / pow(sum(c) FILTER (WHERE agency_id IS NOT NULL), 2) AS concentration
 FROM held GROUP BY settlement"""
 
+SELLER_LEADS_SQL = _L + """,
+seen AS (
+    SELECT *, coalesce(exposure_days, DATE '2019-05-01' - published_date) AS days_open
+    FROM listings WHERE region_group IS NOT NULL AND published_date <= DATE '2019-05-01'
+),
+factors AS (
+    SELECT r.region_group, r.rooms, r.exposure_days AS d,
+           1 - CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM seen s WHERE s.region_group = r.region_group AND s.rooms = r.rooms
+                                           AND s.days_open >= r.exposure_days) AS f
+    FROM seen r WHERE r.exposure_days IS NOT NULL GROUP BY r.region_group, r.rooms, r.exposure_days
+)
+SELECT s.listing_id, s.settlement, s.price, CAST(s.days_open AS INTEGER) AS days_open, coalesce(1 - product(f.f), 0) AS share_gone
+FROM seen s LEFT JOIN factors f ON f.region_group = s.region_group AND f.rooms = s.rooms AND f.d <= s.days_open
+WHERE s.exposure_days IS NULL AND s.agency_id IS NULL
+GROUP BY ALL"""
+
+PRICE_CUT_EFFECT_SQL = _LF + """,
+cuts AS (
+    SELECT advert_id, CAST(min(changed_at) AS DATE) AS cut_date
+    FROM (SELECT *, lag(new_price) OVER (PARTITION BY advert_id ORDER BY changed_at, change_id) AS previous FROM fe WHERE kind = 'price')
+    WHERE new_price < previous GROUP BY advert_id
+),
+known AS (
+    SELECT l.*, c.cut_date - l.published_date AS age FROM listings l LEFT JOIN cuts c ON c.advert_id = l.listing_id
+    WHERE l.region_group IS NOT NULL AND l.published_date >= DATE '2017-07-01'
+),
+compared AS (
+    SELECT c.listing_id, c.region_group, c.rooms, coalesce(c.exposure_days <= c.age + 30, false) AS removed,
+           avg(CASE WHEN p.exposure_days <= c.age + 30 THEN 1.0 ELSE 0.0 END) AS peers
+    FROM known c JOIN known p ON p.region_group = c.region_group AND p.rooms = c.rooms AND (p.age IS NULL OR p.age > c.age)
+         AND (p.exposure_days IS NULL OR p.exposure_days > c.age) AND p.published_date + CAST(c.age + 30 AS INTEGER) < DATE '2019-05-01'
+    WHERE c.age >= 0 AND (c.exposure_days IS NULL OR c.exposure_days > c.age) AND c.published_date + CAST(c.age + 30 AS INTEGER) < DATE '2019-05-01'
+    GROUP BY ALL
+)
+SELECT region_group, rooms, CAST(count(*) AS BIGINT) AS cuts, avg(CAST(removed AS INTEGER)) AS removed_share, avg(peers) AS peer_removed_share
+FROM compared GROUP BY region_group, rooms"""
+
+ADVERT_WORDING_SQL = _L + """,
+described AS (
+    SELECT lx.region_group, coalesce(lx.exposure_days <= 30, false) AS fast, lx.ppm, lx.listing_id,
+           list_distinct(regexp_extract_all(replace(lower(a.description), 'ё', 'е'), '[а-я]+')) AS words
+    FROM lx JOIN adv a ON a.advert_id = lx.listing_id
+    WHERE lx.region_group IS NOT NULL AND a.description IS NOT NULL AND lx.published_date <= DATE '2019-03-31'
+),
+everything AS (
+    SELECT region_group, count(*) AS n, count(*) FILTER (WHERE fast) AS fast, sum(ppm) AS ppm, count(ppm) AS priced FROM described GROUP BY ALL
+),
+per_word AS (
+    SELECT region_group, word, count(*) AS n, count(*) FILTER (WHERE fast) AS fast, coalesce(sum(ppm), 0) AS ppm, count(ppm) AS priced
+    FROM (SELECT *, unnest(words) AS word FROM described) GROUP BY ALL
+)
+SELECT region_group, w.word, CAST(w.n AS BIGINT) AS n, CAST(w.fast AS DOUBLE) / w.n AS fast_share,
+       CASE WHEN e.n > w.n THEN CAST(e.fast - w.fast AS DOUBLE) / (e.n - w.n) END AS other_fast_share,
+       CASE WHEN w.priced > 0 AND e.priced > w.priced THEN (w.ppm / w.priced) / ((e.ppm - w.ppm) / (e.priced - w.priced)) END AS price_ratio
+FROM per_word w JOIN everything e USING (region_group)"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -842,4 +898,7 @@ def reference_sql() -> dict[str, str]:
         "advert_price_history": ADVERT_PRICE_HISTORY_SQL,
         "like_for_like_season_prices": LIKE_FOR_LIKE_SEASON_PRICES_SQL,
         "settlement_competition": SETTLEMENT_COMPETITION_SQL,
+        "seller_leads": SELLER_LEADS_SQL,
+        "price_cut_effect": PRICE_CUT_EFFECT_SQL,
+        "advert_wording": ADVERT_WORDING_SQL,
     }

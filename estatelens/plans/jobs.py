@@ -24,7 +24,10 @@ from estatelens.operators import (
     demand,
     derive,
     feed,
+    forecast,
     models,
+    price_cuts,
+    price_index,
     profiles,
     quality,
     refresh,
@@ -33,6 +36,7 @@ from estatelens.operators import (
     settlements,
     sketches,
     valuation,
+    wording,
 )
 from estatelens.plans import reports
 from estatelens.session import materialize, run_dir, shared_dir
@@ -86,6 +90,10 @@ EVENTS = _events_up_to(derive.PUBLISHED_YEARS, derive.REMOVED_YEARS)
 REMOVALS = _events_up_to(derive.REMOVED_YEARS)
 
 
+#: The change feed knows adverts from this day on.
+FEED_START = dt.date(2017, 7, 1)
+
+
 def _shortlist(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     stl = settlements.settlement_measures(_listings(spark, data_dir))
     return settlements.top_settlements(stl, n, keep_measures=True)
@@ -478,6 +486,31 @@ def what_to_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.what_to_sell(_listings(spark, data_dir), models.SNAPSHOT_DATE)
 
 
+def seller_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings are read for the similar ones and for the leads, so they are built once."""
+    return demand.seller_leads(materialize(_listings(spark, data_dir, advert_columns=("agency_id",))), models.SNAPSHOT_DATE)
+
+
+def price_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = _raw(spark, data_dir).advert_changes
+    listings = _listings(spark, data_dir, published=(FEED_START, None))
+    return price_cuts.price_cut_effect(changes, listings, FEED_START, models.SNAPSHOT_DATE)
+
+
+def same_flat_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_index.same_flat_price_index(_listings(spark, data_dir))
+
+
+def activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.activity_forecast(_dates(spark, data_dir), models.SNAPSHOT_DATE)
+
+
+def advert_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only listings whose first 30 days were over at the export are compared."""
+    until = models.SNAPSHOT_DATE - dt.timedelta(days=31)
+    return wording.advert_wording(_listings(spark, data_dir, advert_columns=("description",), published=(None, until)), until)
+
+
 def sale_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.sale_attempts(_dates(spark, data_dir))
 
