@@ -19,7 +19,7 @@ from estatelens.llm.common import slices, whole_text
 from estatelens.llm.words import WORDS_KEPT, Ragged, WordNumbers
 
 #: A shard is closed once it holds so many ids.
-SHARD_IDS = 4_000_000
+SHARD_IDS = 1_000_000
 #: Texts whose words are looked up together.
 TEXTS_AT_ONCE = 1024
 #: Size of the table that finds the pairs to replace: 2 to this power.
@@ -28,7 +28,7 @@ SLOT_BITS = 18
 LEAST_PAIRS = 5
 
 #: Words of ASCII and of Latin letters whose composition and lower case are one sign, and how the vocabulary cuts them.
-PLAIN_WORD = re.compile("[\x00-\x7f\u00c0-\u012f\u0131-\u0148\u014a-\u017e]*")
+PLAIN_WORD = r"^[\x{00}-\x{7f}\x{c0}-\x{12f}\x{131}-\x{148}\x{14a}-\x{17e}]*$"
 PLAIN_PIECES = re.compile(
     "\n|'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u017e]+|[0-9]|[^\t-\r a-z0-9\u00df-\u00f6\u00f8-\u017e]+"
 )
@@ -194,35 +194,37 @@ class WordEncoder:
         made.append(self.piece_ids.take(cut[~last]), np.diff(np.cumsum(inner)[last], prepend=0))
         return made
 
-    def learn(self) -> None:
+    def others_ids(self, words: list[str]) -> Ragged:
+        """Ids of all other words, each encoded once as it is."""
+        numbers = self.words.numbers(words)
         new, self.words.new = self.words.new, []
-        if not new:
-            return
-        plain = np.array([PLAIN_WORD.fullmatch(w) is not None for w in new])
-        if any(s in "\n".join(new) for s in self.special):
-            plain &= [not any(s in w for s in self.special) for w in new]
-        parts = [self.plain_ids([w for w, p in zip(new, plain) if p])] if plain.any() else []
-        if not plain.all():
-            others = self.tokenizer.encode_batch_fast([w for w, p in zip(new, plain) if not p], add_special_tokens=False)
-            parts.append(Ragged.of((np.array(e.ids, np.int32) for e in others), np.int32))
-        both = Ragged(np.int32)
-        for part in parts:
-            both.append(part.values, part.sizes)
-        back = np.argsort(np.argsort(~plain, kind="stable"))
-        self.ids.append(both.take(back), both.sizes[back])
+        if new:
+            found = Ragged.of((np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), np.int32)
+            self.ids.append(found.values, found.sizes)
+        made = Ragged(np.int32)
+        made.append(self.ids.take(numbers), self.ids.sizes[numbers])
+        return made
 
     def encode_batch(self, texts: pa.Array) -> list[np.ndarray]:
-        """Ids of each text. Arrow finds the distinct words of the batch, so only these are looked up one by one."""
-        if len(self.words) > WORDS_KEPT // 4:  # cheap to put together again from their pieces
+        """Ids of each text. Arrow finds the distinct words of the batch, so only these are worked on."""
+        if len(self.words) > WORDS_KEPT // 2:
             self.words, self.ids = WordNumbers(), Ragged(np.int32)
-        if len(self.pieces) > WORDS_KEPT:
+        if len(self.pieces) > WORDS_KEPT // 2:
             self.pieces, self.piece_ids = WordNumbers(), Ragged(np.int32)
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         distinct = split.values.dictionary_encode()
-        numbers = self.words.numbers(distinct.dictionary.to_pylist())[np.asarray(distinct.indices)]
-        self.learn()
-        sizes = np.append(0, np.cumsum(self.ids.sizes[numbers]))
-        ids, ends = self.ids.take(numbers), sizes[np.asarray(split.offsets)]
+        plain = pc.match_substring_regex(distinct.dictionary, PLAIN_WORD)
+        for special in self.special:
+            plain = pc.and_not(plain, pc.match_substring(distinct.dictionary, special))
+        learned = Ragged(np.int32)
+        for mask, work in ((plain, self.plain_ids), (pc.invert(plain), self.others_ids)):
+            if words := distinct.dictionary.filter(mask).to_pylist():
+                part = work(words)
+                learned.append(part.values, part.sizes)
+        plain = np.asarray(plain)
+        numbers = np.argsort(np.argsort(~plain, kind="stable"), kind="stable")[np.asarray(distinct.indices)]
+        sizes = np.append(0, np.cumsum(learned.sizes[numbers]))
+        ids, ends = learned.take(numbers), sizes[np.asarray(split.offsets)]
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
