@@ -21,7 +21,7 @@ from estatelens.llm.words import WORDS_KEPT, Ragged, WordNumbers
 #: A shard is closed once it holds so many ids.
 SHARD_IDS = 1_000_000
 #: Texts whose words are looked up together.
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 2500
 #: Size of the table that finds the pairs to replace: 2 to this power.
 SLOT_BITS = 18
 #: A rule takes as much room as so many symbols; rarer pairs stay.
