@@ -175,15 +175,17 @@ class WordEncoder:
     def merged(self, pieces: list[str]) -> Ragged:
         """Ids of pieces of plain Latin letters. The library takes them as one text
         that is cut already; the last id of a piece is one that ends words."""
-        signs = [p.encode().decode("latin-1").translate(self.signs) for p in pieces]
-        ids = np.array(self.merger.encode(signs, is_pretokenized=True, add_special_tokens=False).ids, np.int32)
+        signs = " ".join(pieces).encode().decode("latin-1").translate(self.signs).split(self.signs[ord(" ")])
+        ids = np.array(self.merger.encode_batch_fast([signs], is_pretokenized=True, add_special_tokens=False)[0].ids, np.int32)
         made = Ragged(np.int32)
         made.append(ids, np.diff(np.flatnonzero(self.ends_word[ids]) + 1, prepend=0))
         return made
 
-    def plain_ids(self, words: list[str]) -> Ragged:
-        """Ids of words of plain Latin letters, put together from those of their pieces."""
-        cut = self.pieces.numbers(PLAIN_PIECES.findall("\n".join(words).lower() + "\n"))
+    def plain_ids(self, words: pa.Array) -> Ragged:
+        """Ids of words of plain Latin letters, put together from those of their
+        pieces. Arrow joins the words, so they don't become Python objects."""
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "\n")[0].as_py()
+        cut = self.pieces.numbers(PLAIN_PIECES.findall(joined.lower() + "\n"))
         new, self.pieces.new = self.pieces.new, []
         if new:
             found = self.merged(new)
@@ -194,9 +196,9 @@ class WordEncoder:
         made.append(self.piece_ids.take(cut[~last]), np.diff(np.cumsum(inner)[last], prepend=0))
         return made
 
-    def others_ids(self, words: list[str]) -> Ragged:
+    def others_ids(self, words: pa.Array) -> Ragged:
         """Ids of all other words, each encoded once as it is."""
-        numbers = self.words.numbers(words)
+        numbers = self.words.numbers(words.to_pylist())
         new, self.words.new = self.words.new, []
         if new:
             found = Ragged.of((np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), np.int32)
@@ -218,7 +220,7 @@ class WordEncoder:
             plain = pc.and_not(plain, pc.match_substring(distinct.dictionary, special))
         learned = Ragged(np.int32)
         for mask, work in ((plain, self.plain_ids), (pc.invert(plain), self.others_ids)):
-            if words := distinct.dictionary.filter(mask).to_pylist():
+            if len(words := distinct.dictionary.filter(mask)):
                 part = work(words)
                 learned.append(part.values, part.sizes)
         plain = np.asarray(plain)
