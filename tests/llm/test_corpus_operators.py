@@ -319,6 +319,33 @@ def test_secrets(spark, docs, no_docs, tmp_path):
     assert scan_secrets(docs).count() == len(odd_texts()) and scan_secrets(no_docs).count() == 0
 
 
+def test_named_values_keys_and_hex_numbers_equal_a_search_text_by_text(spark, tmp_path):
+    """Made-up texts, put together from parts of credentials so that matches touch, overlap and fall short."""
+    parts = [
+        "password", "PassWd", "secret", "Token", "api_key", "APIKEY", "\"", "'", " ", "  ", "\t", "\n", ":", "=", ":=", "AKIA", "AKIAAKIA", "A1B2C3D4E5F6G7H8",
+        "0123456789ab", "deadbeefcafe", "abc", "abcdef", "x/y+z", "é", "😀", "K", "ſ", "-", ".", ",", "",
+    ]
+    choose = random.Random(11)
+    texts = [(i, "".join(choose.choices(parts, k=choose.randint(0, 60))), f"s{i % 3}") for i in range(3000)]
+    spark.createDataFrame(texts, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+
+    def expected(text: str) -> list[str]:
+        found = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 6]
+        found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        return [f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in sorted(found)]
+
+    rows = {r.doc_id: r for r in document_secrets(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(texts)
+    for i, text, _ in texts:
+        base = expected(text)
+        assert [s for s in rows[i].spans.split(",") if s.split(":")[0] in ("assign", "access", "hex")] == base
+        assert rows[i].base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert (rows[i].n_assign, rows[i].n_access, rows[i].n_hex) == tuple(sum(s.startswith(k) for s in base) for k in ("assign", "access", "hex"))
+
+
 def test_copied_examples_are_told_from_mirrored_credentials(spark, tmp_path):
     # Made-up credentials: one in a mirrored document, one that many owners quote, one all over a single source.
     mirrored, quoted, crowded = "Zk9" + "aB3" * 8, "Qw7" + "eR5" * 8, "Tn4" + "uH6" * 8
