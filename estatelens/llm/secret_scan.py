@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,31 +28,39 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. Spark computes a column again at
+    each place that names it, and within a lambda again for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def running_starts(steps: Column) -> Column:
     """Sums of ``steps`` before each place, in two levels, so that a text with
     very many matches doesn't take time with the square of their number."""
-    stretches = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / STRETCH).cast("int")), lambda i: F.slice(steps, i * STRETCH + 1, STRETCH))
-    sums = F.transform(stretches, total)
-    return F.flatten(F.transform(
-        stretches,
-        lambda part, i: F.transform(part, lambda _, j: total(F.slice(sums, 1, i)) + total(F.slice(part, 1, j))),
+    def add(done: Column, part: Column) -> Column:
+        starts = F.transform(part, lambda _, j: done["end"] + total(F.slice(part, 1, j)))
+        return F.struct((done["end"] + total(part)).alias("end"), F.concat(done["starts"], starts).alias("starts"))
+
+    stretches = once(steps, lambda s: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(s) - 1) / STRETCH).cast("int")), lambda i: F.slice(s, i * STRETCH + 1, STRETCH)
     ))
+    none = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
+    return F.aggregate(stretches, none, add, lambda done: done["starts"])
 
 
 def spans(text: Column, kind: int, pattern: str, value_group: int = 0) -> Column:
     """Where ``pattern`` matches, with code points from ``start`` up to ``end``, and the value there."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else found
-    between = F.slice(F.transform(F.split(text, pattern, -1), F.length), 1, F.size(found))
-    lengths = F.transform(found, F.length)
-    starts = running_starts(F.zip_with(between, lengths, lambda a, b: a + b))
-    made = F.transform(
-        F.arrays_zip(starts.alias("before"), between.alias("gap"), lengths.alias("size"), values.alias("value")),
-        lambda x: F.struct(
-            (x["before"] + x["gap"]).alias("start"), F.lit(kind).alias("kind"),
-            (x["before"] + x["gap"] + x["size"]).alias("end"), x["value"].alias("value"),
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
+    between = F.transform(F.split(text, pattern, -1), F.length)
+    zipped = F.arrays_zip(between.alias("gap"), F.transform(found, F.length).alias("size"), values.alias("value"))
+    # No match follows the last gap.
+    made = once(F.filter(zipped, lambda x: x["size"].isNotNull()), lambda matches: F.zip_with(
+        matches, running_starts(F.transform(matches, lambda x: x["gap"] + x["size"])),
+        lambda x, before: F.struct(
+            (before + x["gap"]).alias("start"), F.lit(kind).alias("kind"), (before + x["gap"] + x["size"]).alias("end"), x["value"].alias("value"),
         ),
-    )
+    ))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
     return F.when(text.rlike(pattern), made.cast("array<struct<start:int,kind:int,end:int,value:string>>")).otherwise(none)
 

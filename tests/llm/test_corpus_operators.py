@@ -22,7 +22,7 @@ from estatelens.llm.components import connected_components
 from estatelens.llm.exact_dedup import CountingQuotientFilter, drop_exact_duplicates, exact_duplicates
 from estatelens.llm.language_id import Segmenter, fit, identify_languages, with_language
 from estatelens.llm.queries import document_secrets
-from estatelens.llm.secret_scan import listed, scan_secrets
+from estatelens.llm.secret_scan import ASSIGN, BARE, listed, scan_secrets, spans
 from estatelens.llm.simhash import drop_near_duplicates, near_duplicates
 from estatelens.llm.source_mixing import mix_sources, mixed_documents, source_targets
 from estatelens.llm.toxicity import score_toxicity
@@ -319,6 +319,13 @@ def test_secrets(spark, docs, no_docs, tmp_path):
     assert scan_secrets(docs).count() == len(odd_texts()) and scan_secrets(no_docs).count() == 0
 
 
+def test_a_text_is_searched_as_often_with_many_secrets_as_with_one(docs):
+    """The plan names a pattern where it tests, splits and reads a text, and nowhere within the work on one match."""
+    for column in (spans(F.col("text"), 0, ASSIGN, 2), spans(F.col("text"), 3, BARE)):
+        plan = docs.select(column.alias("found"))._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.count("regexp_extract_all") + plan.count("split(") <= 3
+
+
 def test_named_values_keys_and_hex_numbers_equal_a_search_text_by_text(spark, tmp_path):
     """Made-up texts, put together from parts of credentials so that matches touch, overlap and fall short."""
     parts = [
