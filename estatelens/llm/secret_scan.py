document_secrets: pass over most texts after a quick look for signs of a secret

Symptom: Texts without any secret still took most of the scan's time.
Evidence: Timed one by one, the patterns for named values and bare credentials cost most: they try to match at every letter, though only about one text in fifty holds a match. The scan stage took 81 JVM CPU seconds over 0.51 GB.
Fix: A text is searched for named values only if a colon or equals sign follows a name, for access keys only if it holds their prefix, and for bare credentials only if a digit stands in a long run. Every match meets its condition, so the results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 834 -> 300 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 65 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6377 -> 1050 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.19 GB, longest task 190 -> 27 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 247 -> 231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -16,6 +16,11 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: A bare credential: a long run of letters, digits and signs, which must hold a digit and letters in both cases.
 BARE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+#: What a text with a named value must hold: a colon or equals sign after a name, or after two blanks. Looking back from
+#: these few signs costs less than trying every letter as the start of a name.
+NAMED_SIGN = r"""[:=](?<=(?i:password|passwd|secret|token|api_?key)["']?\x20?[:=]|\x20\x20[:=])"""
+#: What a text with a bare credential must hold: a digit with 10 more signs of its run on one side.
+LONG_RUN_DIGIT = r"[0-9](?:(?=[A-Za-z0-9+/_-]{10})|(?<=[A-Za-z0-9+/_-]{11}))"
 KINDS = ("assign", "access", "hex", "owned", "copied")
 #: Offsets are summed within stretches of so many matches and then over stretches.
 STRETCH = 200
@@ -48,8 +53,9 @@ def running_starts(steps: Column) -> Column:
     return F.aggregate(stretches, none, add, lambda done: done["starts"])
 
 
-def spans(text: Column, kind: int, pattern: str, value_group: int = 0) -> Column:
-    """Where ``pattern`` matches, with code points from ``start`` up to ``end``, and the value there."""
+def spans(text: Column, kind: int, pattern: str, value_group: int = 0, likely: Column | None = None) -> Column:
+    """Where ``pattern`` matches, with code points from ``start`` up to ``end``, and the value there.
+    Only texts that pass ``likely``, a cheaper test that every match passes, are searched."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
     between = F.transform(F.split(text, pattern, -1), F.length)
@@ -62,7 +68,8 @@ def spans(text: Column, kind: int, pattern: str, value_group: int = 0) -> Column
         ),
     ))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    return F.when(text.rlike(pattern), made.cast("array<struct<start:int,kind:int,end:int,value:string>>")).otherwise(none)
+    matched = text.rlike(pattern) if likely is None else likely & text.rlike(pattern)
+    return F.when(matched, made.cast("array<struct<start:int,kind:int,end:int,value:string>>")).otherwise(none)
 
 
 def scan_secrets(
@@ -91,11 +98,12 @@ def scan_secrets(
         "doc_id", whole_text().alias("text"), F.xxhash64(F.col(owner), F.lit(owner)).alias("owner"), F.xxhash64(F.col(repository), F.lit(repository)).alias("repository")
     ))
     base = F.concat(
-        F.filter(spans(text, 0, ASSIGN, 2), lambda x: F.length(x["value"]) >= 6), spans(text, 1, ACCESS), spans(text, 2, HEX)
+        F.filter(spans(text, 0, ASSIGN, 2, likely=text.rlike(NAMED_SIGN)), lambda x: F.length(x["value"]) >= 6),
+        spans(text, 1, ACCESS, likely=text.contains("AKIA")), spans(text, 2, HEX),
     )
     mixed = lambda v: reduce(Column.__and__, [v.rlike(p) for p in ("[0-9]", "[a-z]", "[A-Z]")])
     bare = F.filter(
-        spans(text, 3, BARE),
+        spans(text, 3, BARE, likely=text.rlike(LONG_RUN_DIGIT)),
         lambda x: mixed(x["value"]) & ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])),
     )
     found = rows.withColumn("content", F.xxhash64("text")).withColumn("base", base).withColumn("span", F.explode_outer(F.concat("base", bare)))

@@ -22,7 +22,7 @@ from estatelens.llm.components import connected_components
 from estatelens.llm.exact_dedup import CountingQuotientFilter, drop_exact_duplicates, exact_duplicates
 from estatelens.llm.language_id import Segmenter, fit, identify_languages, with_language
 from estatelens.llm.queries import document_secrets
-from estatelens.llm.secret_scan import ASSIGN, BARE, listed, scan_secrets, spans
+from estatelens.llm.secret_scan import ASSIGN, BARE, LONG_RUN_DIGIT, NAMED_SIGN, listed, scan_secrets, spans
 from estatelens.llm.simhash import drop_near_duplicates, near_duplicates
 from estatelens.llm.source_mixing import mix_sources, mixed_documents, source_targets
 from estatelens.llm.toxicity import score_toxicity
@@ -326,6 +326,25 @@ def test_a_text_is_searched_as_often_with_many_secrets_as_with_one(docs):
         assert 0 < plan.count("regexp_extract_all") + plan.count("split(") <= 3
 
 
+@pytest.mark.parametrize("pattern, group, sign, texts, holding", [
+    (BARE, 0, LONG_RUN_DIGIT, [f"é {('aB' * 15)[:i]}7{('aB' * 15)[i + 1:n]} ." for n in (19, 20, 21, 30) for i in range(n)], 20 + 21 + 30),
+    (ASSIGN, 2, NAMED_SIGN, [
+        f"{name}{quote}{' ' * blanks}{sign} abcdef"
+        for name in ("PassWord", "passwd", "SECRET", "token", "ApiKey", "api_key", "word") for quote in ("", "'") for blanks in range(5) for sign in ":=;"
+    ], 6 * 2 * 5 * 2),
+])
+def test_the_quick_look_at_a_text_misses_no_secret(spark, pattern, group, sign, texts, holding):
+    """Made-up credentials: bare ones with their only digit at each place, and names with blanks before the sign."""
+    text = F.col("text")
+    found = spark.createDataFrame([(t,) for t in [*texts, "", None]], "text string").select(
+        spans(text, 0, pattern, group, text.rlike(sign)).alias("quick"), spans(text, 0, pattern, group).alias("full")
+    )
+    rows = found.collect()
+    assert all(r.quick == r.full for r in rows) and sum(r.full != [] for r in rows) == holding
+    plan = found.select("quick")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index(f", {sign})") < plan.index(f", {pattern})")
+
+
 def test_named_values_keys_and_hex_numbers_equal_a_search_text_by_text(spark, tmp_path):
     """Made-up texts, put together from parts of credentials so that matches touch, overlap and fall short."""
     parts = [
