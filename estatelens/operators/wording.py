advert_wording: shuffle descriptions once, apart from the flats join

Symptom: The query shuffled several times what it reads, nearly all of it descriptions.
Evidence: Descriptions were shuffled to remove repeated adverts (133 MB), again for the join with the flats (123 MB), and the first of these was read a second time for the region groups' totals.
Fix: Descriptions are read apart from the other columns and join them by listing, where they already lie after repeats are removed. The totals come from the same pass as the words, through one extra row per listing and a stored table of the counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 695 -> 543 s, shuffle 2.74 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.75 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2913 -> 2391 s, shuffle 16.45 -> 10.71 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.52 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 671 -> 622 s, shuffle 2.74 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.75 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from estatelens.functions import safe_ratio
 from estatelens.operators.aggregates import count_rows, exact_sum
 from estatelens.operators.derive import price_per_m2
+from estatelens.session import materialize
 
 
 def russian_words(text: Column) -> Column:
@@ -23,17 +24,27 @@ def advert_wording(listings: DataFrame, published_until: dt.date, fast: int = 30
     relative to the region group's other listings.
 
     The others are never counted by themselves: they are the region group's totals
-    less those of the word. ``listings`` has the column ``description``; listings
-    without one, or published after ``published_until``, are left out.
+    less those of the word. Both come from one pass, in which every listing also
+    counts for the null word. ``listings`` has the column ``description`` and one row
+    per ``listing_id``; listings without a description, or published after
+    ``published_until``, are left out.
+
+    The descriptions, by far the longest column, are read apart and join the other
+    columns by ``listing_id``. Cleaned listings are distinct by it already, so the
+    descriptions are not shuffled again, and never for the join with the flats.
     """
-    rows = listings.where("region_group is not null and description is not null").where(F.col("published_date") <= F.lit(published_until))
-    rows = rows.select("region_group", "description", F.coalesce(F.col("exposure_days") <= fast, F.lit(False)).alias("fast"), price_per_m2().alias("unit_price"))
+    texts = listings.select("listing_id", "description").where("description is not null").distinct()
+    rows = listings.where("region_group is not null").where(F.col("published_date") <= F.lit(published_until))
+    rows = rows.select("listing_id", "region_group", F.coalesce(F.col("exposure_days") <= fast, F.lit(False)).alias("fast"), price_per_m2().alias("unit_price"))
+    words = F.concat(F.array(F.lit(None).cast("string")), russian_words(F.col("description")))
     totals = [count_rows().alias("n"), F.count_if("fast").alias("fast"), exact_sum("unit_price").alias("price"), F.count("unit_price").alias("priced")]
-    of_word = rows.select("region_group", F.explode(russian_words(F.col("description"))).alias("word"), "fast", "unit_price").groupBy("region_group", "word").agg(*totals)
-    of_region = rows.drop("description").groupBy("region_group").agg(*totals).select("region_group", *[F.col(c).alias(f"all_{c}") for c in ("n", "fast", "price", "priced")])
+    counted = materialize(
+        rows.join(texts, "listing_id").select("region_group", F.explode(words).alias("word"), "fast", "unit_price").groupBy("region_group", "word").agg(*totals)
+    )
+    of_region = counted.where("word is null").select("region_group", *[F.col(c).alias(f"all_{c}") for c in ("n", "fast", "price", "priced")])
     other = lambda c: F.col(f"all_{c}") - F.coalesce(c, F.lit(0))
     # One row per region group.
-    return of_word.join(F.broadcast(of_region), "region_group").select(
+    return counted.where("word is not null").join(F.broadcast(of_region), "region_group").select(
         "region_group", "word", "n", safe_ratio("fast", "n").alias("fast_share"), safe_ratio(other("fast"), other("n")).alias("other_fast_share"),
         (safe_ratio("price", "priced") / safe_ratio(other("price"), other("priced"))).alias("price_ratio"),
     )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from test_market_questions import DAY, change, day, listing, table
 
 from estatelens.operators import demand, forecast, price_cuts, price_index, wording
-from estatelens.sources.raw import ADVERT_CHANGES_SCHEMA
+from estatelens.sources.listings import clean_listings
+from estatelens.sources.raw import ADVERT_CHANGES_SCHEMA, ADVERTS_SCHEMA
 
 
 def test_leads_are_compared_with_similar_listings(spark):
@@ -84,3 +85,17 @@ def test_words_of_descriptions(spark):
     listings = table(spark, rows).join(spark.createDataFrame(list(texts.items()), "listing_id long, description string"), "listing_id")
     got = {r.word: tuple(r)[2:] for r in wording.advert_wording(listings, day(50)).collect()}
     assert got == {"елка": (2, 0.5, 1.0, 4.0), "у": (1, 0.0, 1.0, 4.0), "дома": (1, 0.0, 1.0, 4.0), "дом": (1, 1.0, 0.5, 0.25)}
+
+
+def test_words_of_repeated_empty_and_placeless_adverts(spark):
+    at = dt.datetime(2018, 1, 1)
+    rows = [
+        (1, 10, at, 5.0, "балкон"), (1, 10, at, 5.0, "балкон"), (2, 10, at, 90.0, "балкон, вид"), (3, 11, at, 5.0, None), (6, 11, at, None, ""),
+        (4, None, at, 5.0, "балкон"), (5, 12, at, 5.0, "балкон"), (7, 10, None, 5.0, "балкон"), (8, 99, at, 5.0, "балкон"),
+    ]
+    adverts = spark.createDataFrame([(i, flat, None, day, days, 100.0, 0, text) for i, flat, day, days, text in rows], ADVERTS_SCHEMA)
+    flats = spark.createDataFrame([(10, 1, 50.0), (11, 1, 25.0), (12, None, 50.0)], "flat_id long, place_id long, total_area double").selectExpr("*", "1 rooms", "0 balconies")
+    places = spark.createDataFrame([(1, "A", 1)], "place_id long, place_name string, kind_id long")
+    listings = clean_listings(adverts, flats, places, spark.createDataFrame([(1, "город")], "kind_id long, kind_name string"), advert_columns=("description",))
+    got = {tuple(r) for r in wording.advert_wording(listings, day(50)).collect()}
+    assert got == {("hub", "балкон", 2, 0.5, 0.0, 0.5), ("hub", "вид", 1, 0.0, 0.5, 2 / 3)}

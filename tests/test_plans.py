@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from estatelens.operators import wording
 from estatelens.plans import jobs
 from estatelens.plans.duckdb_sql import reference_sql
 
@@ -41,6 +42,23 @@ def test_date_only_jobs_skip_the_flats_join(spark, sf0001):
     assert "flats.parquet" not in plan
 
 
+def test_descriptions_are_shuffled_once_and_not_for_the_flats_join(spark, sf0001, monkeypatch):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    seen = []
+    monkeypatch.setattr(wording, "materialize", lambda df: seen.append(_plan(df)) or df)
+    try:
+        jobs.advert_wording(spark, sf0001)
+    finally:
+        spark.conf.set(limit, before)
+    assert len(seen) == 1
+    lines = seen[0].splitlines()
+    dealt = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert any("hashpartitioning(flat_id#" in line for line in lines)
+    assert sum("description#" in line for line in dealt) == 1
+
+
 @pytest.mark.parametrize("name", ["price_band_time_on_market", "price_per_m2_outliers", "yearly_market_summary", "monthly_trend"])
 def test_large_groups_stay_spread_over_tasks(spark, sf0001, name):
     """With no join broadcast by size, rows are dealt out by a group's key only once they are aggregated."""
