comparable_listings: shuffle one narrow row for each flat's last removal

Symptom: Once the listings are built, finding each flat's last removal was the largest shuffle of the query.
Evidence: It wrote 32 MB of the 97 MB in all, as three aggregates each carried their own copy of a 16-byte sort key for every flat, though most flats were removed only once.
Fix: A row number per flat, which Spark also limits before the shuffle, picks the last removal, so only the wanted columns travel, sorted by settlement. The sort key is now built within a task, and the lists of near flats drop their sorting columns before they are joined to the listings.
Effect: at 1 GB of input CPU 384 -> 364 s, shuffle 0.93 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1286 -> 766 s, shuffle 5.27 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 537 MB; with hot keys, at 1 GB of input CPU 698 -> 314 s, shuffle 0.93 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -14,13 +14,13 @@ def last_removals(listings: DataFrame) -> DataFrame:
     """Each flat's last removed listing with a price: the latest removal date,
     ties to the larger listing id.
 
-    A flat advertised very often is combined before the shuffle."""
+    Only the columns wanted are shuffled, and of a flat advertised very often at
+    most one row from each task. The flat comes last among the keys, so rows of one
+    settlement lie together and compress well."""
     removed = listings.where("exposure_days is not null and price is not null")
-    order = date_order(removal_date())
-    latest = lambda c: F.max_by(c, order)
-    return removed.groupBy("flat_id", *LIKE, "area_m2").agg(
-        latest(removal_date()).alias("removed_date"), latest("listing_id").alias("comparable_id"), latest("price").alias("price")
-    )
+    rows = removed.select("flat_id", *LIKE, "area_m2", removal_date().alias("removed_date"), F.col("listing_id").alias("comparable_id"), "price")
+    latest = "row_number() over (partition by settlement, rooms, area_m2, flat_id order by removed_date desc, comparable_id desc)"
+    return rows.withColumn("latest", F.expr(latest)).where("latest = 1").drop("latest")
 
 
 def comparable_listings(listings: DataFrame, k: int = 5) -> DataFrame:
@@ -55,14 +55,13 @@ def comparable_listings(listings: DataFrame, k: int = 5) -> DataFrame:
     near = F.filter(F.array("flats", *steps), lambda rows: rows.isNotNull())
     # By difference in area, then from the latest removal and the largest id on.
     ranked = F.transform(F.flatten(near), lambda f: F.struct(
-        F.abs(f["area_m2"] - area).alias("apart"), F.datediff(F.lit("9999-12-31").cast("date"), f["removed_date"]).alias("since"),
-        (-f["comparable_id"]).alias("id"), f.alias("flat"),
+        F.abs(f["area_m2"] - area).alias("apart"), (-date_order(f["removed_date"], f["comparable_id"])).alias("since"), f.alias("flat"),
     ))
-    lists = areas.withColumn("near", F.slice(F.array_sort(ranked), 1, k + 1)).where("asked").select(*LIKE, "area_m2", "near")
-    others = F.slice(F.filter("near", lambda x: ~x["flat"]["flat_id"].eqNullSafe(F.col("flat_id"))), 1, k)
+    lists = areas.withColumn("near", F.transform(F.slice(F.array_sort(ranked), 1, k + 1), lambda x: x["flat"])).where("asked").select(*LIKE, "area_m2", "near")
+    others = F.slice(F.filter("near", lambda x: ~x["flat_id"].eqNullSafe(F.col("flat_id"))), 1, k)
     return (
         opened.select("listing_id", "flat_id", *LIKE, "area_m2")
         .join(lists, [*LIKE, "area_m2"])
         .select("listing_id", F.posexplode(others).alias("at", "found"))
-        .select("listing_id", (F.col("at") + 1).alias("pos"), *[f"found.flat.{c}" for c in ("comparable_id", "area_m2", "price", "removed_date")])
+        .select("listing_id", (F.col("at") + 1).alias("pos"), *[f"found.{c}" for c in ("comparable_id", "area_m2", "price", "removed_date")])
     )

@@ -51,11 +51,12 @@ def removal_date(published: str = "published_date", exposure: str = "exposure_da
     return F.date_add(F.col(published), F.col(exposure).cast("int"))
 
 
-def date_order(date: str | Column, listing: str = "listing_id") -> Column:
+def date_order(date: str | Column, listing: str | Column = "listing_id") -> Column:
     """Order of listings by a date, then by id, as one exact number: a fixed-width
     key lets ``min_by`` and ``max_by`` run as hash aggregates."""
     day = F.datediff(date, F.lit("0001-01-01").cast("date")).cast("decimal(38,0)")
-    return (day * F.expr("cast(18446744073709551616 as decimal(20,0))") + F.col(listing)).cast("decimal(38,0)")
+    number = F.col(listing) if isinstance(listing, str) else listing
+    return (day * F.expr("cast(18446744073709551616 as decimal(20,0))") + number).cast("decimal(38,0)")
 
 
 def with_removal(df: DataFrame) -> DataFrame:

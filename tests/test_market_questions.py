@@ -50,6 +50,15 @@ def test_comparables_are_the_nearest_removed_flats(spark):
     assert [r.comparable_id for r in sorted(found, key=lambda r: r.pos)] == [8, 7, 6, 5, 3]
 
 
+def test_comparables_of_unknown_flats_and_of_one_flat_removed_often(spark):
+    rows = [listing(1, None), listing(2, None, exposure=3), listing(3, None, exposure=3), listing(4, 4), listing(5, 5, rooms=None), listing(6, 6, exposure=1, rooms=None)]
+    rows += [listing(10 + i, 10, exposure=min(i, 40), price=1 + i) for i in range(60)] + [listing(80, 10, exposure=90, price=None), listing(-7, 7, exposure=40)]
+    found = comparables.comparable_listings(table(spark, rows).repartition(5)).collect()
+    # Unknown flats count as one flat, and unknown room counts have nothing to compare with.
+    assert {(r.listing_id, r.pos, r.comparable_id) for r in found} == {(1, 1, 69), (1, 2, -7), (4, 1, 69), (4, 2, -7), (4, 3, 3)}
+    assert {r.price for r in found if r.comparable_id == 69} == {60} and {r.removed_date for r in found if r.comparable_id == 69} == {day(40)}
+
+
 def test_comparables_match_brute_force_in_a_crowded_settlement(spark):
     choose = random.Random(3)
     rows = [

@@ -59,6 +59,12 @@ def test_descriptions_are_shuffled_once_and_not_for_the_flats_join(spark, sf0001
     assert sum("description#" in line for line in dealt) == 1
 
 
+def test_of_a_flat_only_the_last_removal_is_shuffled(spark, sf0001):
+    lines = _plan(jobs.comparable_listings(spark, sf0001)).splitlines()
+    dealt = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "flat_id#" in line]
+    assert len(dealt) == 1 and "WindowGroupLimit" in dealt[0] and "row_number(), 1, Partial" in dealt[0]
+
+
 @pytest.mark.parametrize("name", ["price_band_time_on_market", "price_per_m2_outliers", "yearly_market_summary", "monthly_trend"])
 def test_large_groups_stay_spread_over_tasks(spark, sf0001, name):
     """With no join broadcast by size, rows are dealt out by a group's key only once they are aggregated."""
